@@ -1,0 +1,85 @@
+"""Every report equals its reference SQL over the same tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from shelfwise.plans import reports as P
+from shelfwise.reference_sql import reference_sql
+from tests.helpers import assert_same_rows, duckdb_over
+
+REPORTS = {
+    "list_zones": P.run_list_zones,
+    "list_users": P.run_list_users,
+    "list_categories": P.run_list_categories,
+    "cells_with_zone": P.run_cells_with_zone,
+    "empty_cells": P.run_empty_cells,
+    "cell_utilization": P.run_cell_utilization,
+    "cell_labels": P.run_cell_labels,
+    "product_labels": P.run_product_labels,
+    "products_with_category": P.run_products_with_category,
+    "product_picklist": P.run_product_picklist,
+    "inventory_detail": P.run_inventory_detail,
+    "operations_log": P.run_operations_log,
+    "operations_history": P.run_operations_history,
+    "storage_map": P.run_storage_map,
+    "occupied_cells": P.run_occupied_cells,
+    "product_locations": P.run_product_locations,
+    "overfull_cells": P.run_overfull_cells,
+    "fill_drift_report": P.run_fill_drift_report,
+    "zone_statistics": P.run_zone_statistics,
+    "category_product_counts": P.run_category_product_counts,
+    "products_in_stock": P.run_products_in_stock,
+    "inventory_report": P.run_inventory_report,
+    "dashboard_totals": P.run_dashboard_totals,
+    "table_profile": P.run_table_profile,
+    "table_preview": P.run_table_preview,
+    "daily_movement_summary": P.run_daily_movement_summary,
+    "user_activity_report": P.run_user_activity_report,
+    "zone_stock_by_category": P.run_zone_stock_by_category,
+}
+
+
+@pytest.mark.parametrize("name", sorted(REPORTS))
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_report_matches_reference_sql(spark, name, scale):
+    import os
+    root = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    got = REPORTS[name](spark, root)
+    want = duckdb_over(root).sql(reference_sql(name)).df()
+    # Ties in the stated order (e.g. rows of missing cells) may come in any order,
+    # so rows are compared as multisets; ordering has its own tests below.
+    assert_same_rows(got, want)
+
+
+def test_list_users_role_filter_is_byte_exact(spark, sf001):
+    got = P.run_list_users(spark, sf001, role="manager").toPandas()
+    assert set(got["role"]) == {"manager"}
+
+
+def test_approx_zone_product_counts_within_error(spark, sf001):
+    got = {r.zone_id: r.estimated_products
+           for r in P.run_approx_zone_product_counts(spark, sf001).collect()}
+    exact = dict(duckdb_over(sf001).sql(
+        "SELECT c.zone_id, count(DISTINCT i.product_id) FROM inventory i JOIN cells c "
+        "ON i.cell_id = c.id WHERE i.quantity > 0 GROUP BY 1").fetchall())
+    assert set(got) == set(exact)
+    for zone, n in exact.items():
+        assert abs(got[zone] - n) <= 0.05 * n
+
+
+def _is_sorted(rows, key):
+    keys = [key(r) for r in rows]
+    return all(a <= b for a, b in zip(keys, keys[1:]))
+
+
+def test_zone_statistics_ordered_by_name_then_id(spark, sf001):
+    rows = P.run_zone_statistics(spark, sf001).collect()
+    assert _is_sorted(rows, lambda r: (r.zone_name.encode("utf-8"), r.id))
+
+
+def test_operations_log_newest_first(spark, sf001):
+    rows = P.run_operations_log(spark, sf001).select("created_at", "id").collect()
+    dated = [r for r in rows if r.created_at is not None]
+    assert rows[: len(dated)] == dated  # nulls last
+    assert _is_sorted(dated, lambda r: (-r.created_at.timestamp(), -r.id))
