@@ -41,8 +41,9 @@ def build_session(master: str | None = None, app_name: str = "shelfwise",
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, wiring it into the SparkContext.
 
-    The folder must be set by the cluster (``spark.checkpoint.dir``) or by the
-    caller; a machine-local fallback would break when executors are lost.
+    The folder the cluster names in ``spark.checkpoint.dir`` wins.  When it is
+    unset, a folder under the session's warehouse (shared storage on a
+    cluster) is used, never a machine-local temporary folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -50,8 +51,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get(CHECKPOINT_DIR_CONF, None)
     if not configured:
-        raise RuntimeError(
-            f"{CHECKPOINT_DIR_CONF} is not set; point it at a folder every executor can reach")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        configured = f"{warehouse}/_shelfwise/checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
