@@ -168,3 +168,51 @@ def run_end_of_day_close(spark: SparkSession, root: str) -> DataFrame:
     export_inventory_csv(spark, inventory, scan_table(spark, root, "products"), cells,
                          scan_table(spark, root, "zones"), csv_folder)
     return zone_statistics(scan_table(spark, root, "zones"), cells)
+
+
+def run_validate_references(spark: SparkSession, root: str) -> DataFrame:
+    """Per distinct seq: do its cells and product exist, else the first missing one."""
+    from shelfwise.operators.validation import validate_references
+
+    return validate_references(scan_table(spark, root, "commands"),
+                               scan_table(spark, root, "cells"),
+                               scan_table(spark, root, "products"))
+
+
+def run_allocate_pick(spark: SparkSession, root: str) -> DataFrame:
+    """The pick plan of every SHIP demand against opening stock."""
+    from shelfwise.operators.picking import allocate_pick, ship_demands
+
+    demands = ship_demands(scan_table(spark, root, "commands"), scan_table(spark, root, "products"))
+    return allocate_pick(scan_table(spark, root, "inventory"), demands)
+
+
+def run_pick_shortfalls(spark: SparkSession, root: str) -> DataFrame:
+    """SHIP demands opening stock cannot cover."""
+    from shelfwise.operators.picking import pick_shortfalls, ship_demands
+
+    demands = ship_demands(scan_table(spark, root, "commands"), scan_table(spark, root, "products"))
+    return pick_shortfalls(scan_table(spark, root, "inventory"), demands)
+
+
+def run_insert_if_absent(spark: SparkSession, root: str) -> DataFrame:
+    """Opening balances plus the first receipt of every pair not yet stocked."""
+    from shelfwise.operators.picking import insert_if_absent
+
+    return insert_if_absent(scan_table(spark, root, "commands"), scan_table(spark, root, "inventory"))
+
+
+def run_rebuild_balances_from_log(spark: SparkSession, root: str) -> DataFrame:
+    """Balances implied by replaying the whole log from empty stock."""
+    from shelfwise.operators.validation import rebuild_balances_from_log
+
+    return rebuild_balances_from_log(scan_table(spark, root, "operations"))
+
+
+def run_recompute_cell_fill(spark: SparkSession, root: str) -> DataFrame:
+    """Every cell with current_fill refreshed to the sum of its balances, committed as a version."""
+    cells, inventory = scan_table(spark, root, "cells"), scan_table(spark, root, "inventory")
+    folder = f"{output_root(spark)}/cells/refresh-{fingerprint(root, cells.count(), inventory.count())}"
+    if read_manifest(spark, folder) is None:
+        commit(spark, folder, {"cells": recompute_cell_fill(cells, inventory)})
+    return read_committed(spark, folder, "cells")

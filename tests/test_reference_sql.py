@@ -1,10 +1,12 @@
-"""Every report equals its reference SQL over the same tables."""
+"""Every job with reference SQL equals it over the same tables."""
 
 from __future__ import annotations
 
 import pytest
 
+from shelfwise.plans import exports as X
 from shelfwise.plans import reports as P
+from shelfwise.plans import stock as S
 from shelfwise.reference_sql import reference_sql
 from tests.helpers import assert_same_rows, duckdb_over
 
@@ -37,6 +39,17 @@ REPORTS = {
     "daily_movement_summary": P.run_daily_movement_summary,
     "user_activity_report": P.run_user_activity_report,
     "zone_stock_by_category": P.run_zone_stock_by_category,
+    "recompute_cell_fill": S.run_recompute_cell_fill,
+    "put_stock": S.run_put_stock,
+    "set_stock": S.run_set_stock,
+    "remove_stock": S.run_remove_stock,
+    "validate_references": S.run_validate_references,
+    "allocate_pick": S.run_allocate_pick,
+    "pick_shortfalls": S.run_pick_shortfalls,
+    "insert_if_absent": S.run_insert_if_absent,
+    "export_inventory_csv": X.run_export_inventory_csv,
+    "export_operations_json": X.run_export_operations_json,
+    "write_snapshot": X.run_write_snapshot,
 }
 
 
@@ -52,6 +65,11 @@ def test_report_matches_reference_sql(spark, name, scale):
     assert_same_rows(got, want)
 
 
+def test_every_reference_statement_is_tested():
+    from shelfwise.reference_sql import reference_sql_names
+    assert set(reference_sql_names()) == set(REPORTS)
+
+
 def test_list_users_role_filter_is_byte_exact(spark, sf001):
     got = P.run_list_users(spark, sf001, role="manager").toPandas()
     assert set(got["role"]) == {"manager"}
