@@ -23,15 +23,16 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 FOLDS = 5
 SMOOTHING = 1.0
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def normalize_name(names: pd.Series) -> pd.Series:
     """NFKC-normalised, case-folded text (a vectorised helper over Arrow batches)."""
     return names.map(lambda s: None if s is None else unicodedata.normalize("NFKC", s).casefold())
