@@ -27,6 +27,8 @@ Plan
 
 from __future__ import annotations
 
+import logging
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -35,8 +37,8 @@ from pyspark.sql import functions as F
 from shelfwise.operators import stock_fold as SF
 from shelfwise.session import checkpoint_dir
 
-_POSITIVE = "positive"
-_NON_NEGATIVE = "non_negative"
+logger = logging.getLogger(__name__)
+
 
 # Guards per kind, in the order they are checked; the fold adds the stock guards.
 STATIC_GUARDS: dict[str, tuple[str, ...]] = {
@@ -182,6 +184,60 @@ def _capacity_verdicts(checked: DataFrame, opening_fill: DataFrame,
                     (F.col("capacity") >= F.col("content") + F.col("quantity")).alias("cap_ok")))
 
 
+def _settle_capacity(eligible: DataFrame, fold_opening: DataFrame, opening: DataFrame,
+                     checked: DataFrame, caps: DataFrame, base: DataFrame,
+                     n: int) -> tuple[DataFrame, int]:
+    """Iterate capacity verdicts to their fixed point; return the settled fold and rounds.
+
+    Only cells that are the target of some checked move matter for capacity,
+    so the per-cell window runs over the changes at those cells alone.  Each
+    round re-folds only the products whose verdicts changed; those partial
+    results are kept as pieces and the settled fold is assembled once.
+    """
+    targets = checked.select(F.col("to_cell_id").alias("cell_id")).distinct().checkpoint()
+    target_open = (opening.join(targets, "cell_id", "left_semi").groupBy("cell_id")
+                   .agg(F.sum("quantity").alias("d")).checkpoint())
+
+    def target_changes(fold: DataFrame) -> DataFrame:
+        return (fold.where(F.col("rec") == SF.DELTA).join(targets, "cell_id", "left_semi")
+                .select("product_id", "cell_id", "seq", "quantity"))
+
+    changes = target_changes(base).checkpoint()
+    pieces: list[tuple[int, DataFrame, DataFrame]] = []
+    rounds = 1
+    while True:
+        started = time.perf_counter()
+        new_caps = _capacity_verdicts(checked, target_open, changes).checkpoint()
+        dirty = (new_caps.alias("n").join(caps.alias("o"), "seq")
+                 .where(F.col("n.cap_ok") != F.col("o.cap_ok"))
+                 .select("n.product_id").distinct().checkpoint())
+        if dirty.limit(1).count() == 0:
+            break
+        caps = new_caps.select("seq", "cap_ok")
+        dirty_cmds = eligible.join(dirty, "product_id", "left_semi")
+        dirty_open = fold_opening.join(dirty, "product_id", "left_semi")
+        refolded = _run_fold(_fold_input(dirty_cmds.join(caps, "seq", "left"), dirty_open),
+                             n).checkpoint()
+        pieces.append((rounds, dirty, refolded))
+        changes = (changes.join(dirty, "product_id", "left_anti")
+                   .unionByName(target_changes(refolded)).checkpoint())
+        logger.info("capacity round %d: re-folded changed products in %.2fs", rounds,
+                 time.perf_counter() - started)
+        rounds += 1
+    if not pieces:
+        return base, rounds
+    latest = None
+    for r, dirty, _ in pieces:
+        tagged = dirty.withColumn("round", F.lit(r))
+        latest = tagged if latest is None else latest.unionByName(tagged)
+    latest = latest.groupBy("product_id").agg(F.max("round").alias("round")).checkpoint()
+    settled = base.join(latest.select("product_id"), "product_id", "left_anti")
+    for r, _, refolded in pieces:
+        owners = latest.where(F.col("round") == r).select("product_id")
+        settled = settled.unionByName(refolded.join(owners, "product_id", "left_semi"))
+    return settled.checkpoint(), rounds
+
+
 def apply_commands(commands: DataFrame, opening: DataFrame, cells: DataFrame,
                    products: DataFrame, partitions: int | None = None,
                    already_distinct: bool = False) -> StockRun:
@@ -193,7 +249,9 @@ def apply_commands(commands: DataFrame, opening: DataFrame, cells: DataFrame,
     checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cmds = commands if already_distinct else distinct_commands(commands)
+    started = time.perf_counter()
     judged = judge_static(cmds, cells, products).checkpoint()
+    logger.info("static guards judged in %.2fs", time.perf_counter() - started)
 
     static_rejects = judged.where(F.col("static_reason").isNotNull())
     eligible = judged.where(F.col("static_reason").isNull())
@@ -203,30 +261,22 @@ def apply_commands(commands: DataFrame, opening: DataFrame, cells: DataFrame,
     fold_products = eligible.select("product_id").distinct()
     fold_opening = opening.join(fold_products, "product_id", "left_semi")
 
-    caps = checked.select("seq", F.lit(True).alias("cap_ok"))
+    # First guess: each checked move against its target's opening content.  The
+    # fixed-point rounds then only correct the moves that earlier changes flip.
+    opening_content = opening.groupBy("cell_id").agg(F.sum("quantity").alias("_open"))
+    caps = (checked.join(opening_content, checked["to_cell_id"] == opening_content["cell_id"],
+                         "left")
+            .select("seq", (F.col("target_capacity") >= F.coalesce("_open", F.lit(0))
+                            + F.col("quantity")).alias("cap_ok")))
     rows = _fold_input(eligible.join(caps, "seq", "left"), fold_opening)
+    started = time.perf_counter()
     folded = _run_fold(rows, n).checkpoint()
+    logger.info("first fold in %.2fs", time.perf_counter() - started)
     rounds = 1
 
-    has_checked = checked.limit(1).count() > 0
-    if has_checked:
-        opening_fill = opening.groupBy("cell_id").agg(F.sum("quantity").alias("d"))
-        while True:
-            deltas = folded.where(F.col("rec") == SF.DELTA)
-            new_caps = _capacity_verdicts(checked, opening_fill, deltas).checkpoint()
-            changed = (new_caps.alias("n").join(caps.alias("o"), "seq")
-                       .where(F.col("n.cap_ok") != F.col("o.cap_ok"))
-                       .select("n.product_id"))
-            dirty = changed.distinct().checkpoint()
-            if dirty.limit(1).count() == 0:
-                break
-            caps = new_caps.select("seq", "cap_ok")
-            dirty_cmds = eligible.join(dirty, "product_id", "left_semi")
-            dirty_open = fold_opening.join(dirty, "product_id", "left_semi")
-            refolded = _run_fold(_fold_input(dirty_cmds.join(caps, "seq", "left"), dirty_open), n)
-            folded = (folded.join(dirty, "product_id", "left_anti")
-                      .unionByName(refolded).checkpoint())
-            rounds += 1
+    if checked.limit(1).count() > 0:
+        folded, rounds = _settle_capacity(eligible, fold_opening, opening, checked, caps,
+                                          folded, n)
 
     fold_verdicts = folded.where(F.col("rec") == SF.VERDICT)
     verdicts = (static_rejects.select(

@@ -42,7 +42,7 @@ def committed(spark: SparkSession, folder: str) -> bool:
 
 def commit(spark: SparkSession, folder: str, tables: dict[str, DataFrame],
            partition_by: dict[str, list[str]] | None = None,
-           extra: dict | None = None) -> dict[str, int]:
+           extra: dict | None = None, count_rows: bool = False) -> dict[str, int]:
     """Write each frame under a fresh data folder, then the manifest; return row counts.
 
     An attempt that dies before its manifest leaves only an unreferenced data
@@ -57,7 +57,10 @@ def commit(spark: SparkSession, folder: str, tables: dict[str, DataFrame],
         if parts:
             writer = writer.partitionBy(*parts)
         writer.parquet(target)
-        counts[name] = spark.read.parquet(target).count()
+        if count_rows:
+            counts[name] = spark.read.parquet(target).count()
+        else:
+            counts[name] = -1  # not counted
     manifest = json.dumps({"data": data, "tables": counts, **(extra or {})}, ensure_ascii=False)
     (spark.createDataFrame([(manifest,)], "manifest STRING").coalesce(1)
      .write.mode("errorifexists").json(f"{folder}/{MANIFEST}"))
@@ -103,6 +106,6 @@ def write_snapshot(spark: SparkSession, tables: dict[str, DataFrame | None],
         if df is None:
             df = spark.createDataFrame([], schema)
         frames[name] = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-    counts = commit(spark, version, frames, extra={"version": version})
+    counts = commit(spark, version, frames, extra={"version": version}, count_rows=True)
     return spark.createDataFrame([(n, counts[n]) for n in STOCK_TABLES],
                                  "table_name STRING, rows_written BIGINT")
