@@ -72,9 +72,10 @@ def process_api_requests(spark: SparkSession, root: str, folder: str) -> DataFra
     """One answer per request: request_id, method, path, verdict, family, outcome, reason, status."""
     checkpoint_dir(spark)
     requests = scan_table(spark, root, "requests")
-    auth = authorize_requests(requests, scan_table(spark, root, "users"))
+    # Authorisation parses every body once; its result feeds every job family.
+    auth = authorize_requests(requests, scan_table(spark, root, "users")).checkpoint()
     allowed = requests.join(auth.where(F.col("verdict") == "allowed").select("request_id"),
-                            "request_id", "left_semi")
+                            "request_id", "left_semi").checkpoint()
     outcomes = _outcomes(spark, root, allowed, f"{folder}/stock")
     answered = (requests.select("request_id", "method", "path")
                 .join(auth, "request_id")

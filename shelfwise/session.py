@@ -24,6 +24,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # MIN/MAX/COUNT over Parquet answered from file footers (used for id high-water marks).
+    "spark.sql.parquet.aggregatePushdown": "true",
 }
 
 
@@ -58,11 +60,19 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def output_root(spark: SparkSession) -> str:
-    """Folder under which jobs write their outputs when no path is given."""
+    """Folder under which jobs write their outputs when no path is given.
+
+    ``spark.shelfwise.output.dir`` when set; else a folder beside the
+    configured checkpoints (or under the warehouse), stable across sessions so
+    that a rerun finds the commits of an earlier run.
+    """
     configured = spark.conf.get(OUTPUT_DIR_CONF, None)
     if configured:
         return configured.rstrip("/")
-    return checkpoint_dir(spark).rstrip("/") + "/shelfwise-output"
+    base = spark.conf.get(CHECKPOINT_DIR_CONF, None)
+    if not base:
+        base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_shelfwise"
+    return base.rstrip("/") + "/shelfwise-output"
 
 
 def new_run_dir(spark: SparkSession, job: str, base: str | None = None) -> str:
