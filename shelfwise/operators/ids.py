@@ -4,9 +4,9 @@ A window over the whole table would pull every row into one task.  Instead the
 rows are range-partitioned by the ordering columns and sorted inside each
 partition; ``monotonically_increasing_id`` then encodes (partition, position),
 and a tiny table of per-partition row counts -- one row per partition --
-turns that into a dense rank.  The input must be deterministic (a scan or a
-checkpointed frame), because it is evaluated twice: once for the counts and
-once for the ids.
+turns that into a dense rank.  The range-partitioned rows are checkpointed
+before they are counted, so the counts and the ids are taken from the same
+materialised partitions whatever adaptive execution or a lost executor does.
 """
 
 from __future__ import annotations
@@ -22,8 +22,8 @@ def assign_ids(df: DataFrame, order_cols: list[str | Column], start: int | Colum
     """Add ``id_col`` = start, start + 1, ... following ``order_cols`` (ties broken arbitrarily)."""
     ranged = (df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols)
               .withColumn("_mid", F.monotonically_increasing_id())
-              .withColumn("_part", F.shiftright("_mid", _POSITION_BITS)))
-    ranged = ranged.checkpoint()
+              .withColumn("_part", F.shiftright("_mid", _POSITION_BITS))
+              .checkpoint())
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     # One row per partition: this window is over the partition-count table only.

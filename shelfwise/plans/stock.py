@@ -33,7 +33,7 @@ def _feed_stats(commands: DataFrame) -> tuple:
 
 
 def commit_stock_run(spark: SparkSession, folder: str, run: StockRun, inventory: DataFrame,
-                     cells: DataFrame, operations: DataFrame) -> dict:
+                     cells: DataFrame, operations: DataFrame) -> None:
     """Write the outputs of one application as a single commit.
 
     * inventory: every final balance; surviving balances keep their id, new
@@ -62,7 +62,6 @@ def commit_stock_run(spark: SparkSession, folder: str, run: StockRun, inventory:
         "inventory": new_inventory, "cells": new_cells, "operations_new": new_log,
         "verdicts": verdicts, "rejected": verdicts.where(F.col("status") == "rejected"),
     }, partition_by={"operations_new": ["op_date"]}, extra=manifest_extra)
-    return read_manifest(spark, folder)
 
 
 def _stock_folder(spark: SparkSession, job: str, root: str, commands: DataFrame,

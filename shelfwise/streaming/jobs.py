@@ -194,11 +194,12 @@ def run_request_ingest_stream(spark: SparkSession, requests: DataFrame, out: str
                               checkpoint: str, lateness: str = "10 minutes") -> DataFrame:
     """Decode the request stream into typed commands; return all commands so far.
 
-    A watermark of the stated lateness bounds the de-duplication state on
-    request_id; nothing is dropped for being late within it.
+    A watermark bounds the de-duplication state on request_id.  Spark drops a
+    row whose event time is at or below the watermark, so the delay is the
+    stated lateness plus a minute: a request exactly that late is still kept.
     """
     deduped = (requests.withColumn("_event", F.col("received_at").cast("timestamp"))
-               .withWatermark("_event", lateness)
+               .withWatermark("_event", f"{lateness} 1 minute")
                .dropDuplicatesWithinWatermark(["request_id"]).drop("_event"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -229,9 +230,11 @@ def run_movement_summary_stream(spark: SparkSession, operations: DataFrame, out:
     once event time passes the day's end by more than the lateness.  Counting
     product groups per (day, type) then gives the exact distinct products.
     """
+    # A row at or below the watermark is dropped, so a minute of margin keeps
+    # rows that are exactly the stated lateness behind.
     events = (operations.where(F.col("created_at").isNotNull())
               .withColumn("_event", F.col("created_at").cast("timestamp"))
-              .withWatermark("_event", lateness))
+              .withWatermark("_event", f"{lateness} 1 minute"))
     grouped = events.groupBy(F.window("_event", "1 day").alias("w"), "type", "product_id").agg(
         F.count(F.lit(1)).alias("movements"), F.sum("quantity").alias("units"))
 
