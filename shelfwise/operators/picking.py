@@ -13,7 +13,9 @@ a hot product.  Instead demands and balances are merged in one sort per
 product on M (an as-of search by window): the stopping index of each demand
 is the smallest balance index at or above its quantity.  The visited rows are
 then generated by exploding 1..k per demand and equi-joining on
-(product, index), so the work is proportional to the rows produced.
+(product, index), so the work is proportional to the rows produced.  Running
+totals are computed per chunk of cell ids with a small per-product offset
+table, so a product stocked in a great many cells is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -33,39 +35,91 @@ def ship_demands(commands: DataFrame, products: DataFrame) -> DataFrame:
             .select("seq", "product_id", F.col("quantity").alias("demand")))
 
 
-def _indexed_balances(inventory: DataFrame, products_wanted: DataFrame) -> DataFrame:
-    inv = inventory.select("id", "cell_id", "product_id", "quantity").join(
-        products_wanted, "product_id", "left_semi")
-    by_cell = Window.partitionBy("product_id").orderBy("cell_id", "id")
-    running = by_cell.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (inv.withColumn("idx", F.row_number().over(by_cell))
-            .withColumn("reach", F.sum("quantity").over(running))
-            .withColumn("before", F.col("reach") - F.col("quantity"))
-            .withColumn("reach_max", F.max("reach").over(running)))
-
-
-def _plan(inventory: DataFrame, demands: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(demands with stop index k or null, indexed balances of the demanded products)."""
+CELLS_PER_CHUNK = 1024
+
+
+def _indexed_balances(inventory: DataFrame, products_wanted: DataFrame,
+                      cells_per_chunk: int = CELLS_PER_CHUNK) -> tuple[DataFrame, DataFrame]:
+    """Balances of the wanted products with position and running totals by cell id.
+
+    A product stocked in very many cells must not put all its balances in one
+    task, so balances are windowed per (product, chunk of cell ids); a small
+    table with one row per (product, chunk) carries each chunk's offsets (rows
+    and quantity before it, highest running total before it).
+
+    Returns (balances with idx, before, reach_max; chunk table with end_max).
+    """
+    inv = (inventory.select("id", "cell_id", "product_id", "quantity")
+           .join(products_wanted, "product_id", "left_semi")
+           .withColumn("chunk", F.floor(F.col("cell_id") / F.lit(cells_per_chunk))))
+    local = Window.partitionBy("product_id", "chunk").orderBy("cell_id", "id")
+    local_run = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    inv = (inv.withColumn("local_idx", F.row_number().over(local))
+           .withColumn("local_reach", F.sum("quantity").over(local_run))
+           .withColumn("local_max", F.max("local_reach").over(local_run)))
+    chunks = inv.groupBy("product_id", "chunk").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("quantity").alias("total"),
+        F.max("local_reach").alias("cmax"))
+    prior = (Window.partitionBy("product_id").orderBy("chunk")
+             .rowsBetween(Window.unboundedPreceding, -1))
+    chunks = (chunks.withColumn("off_n", F.coalesce(F.sum("n").over(prior), F.lit(0)))
+              .withColumn("off_q", F.coalesce(F.sum("total").over(prior), F.lit(0))))
+    through = (Window.partitionBy("product_id").orderBy("chunk")
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    chunks = (chunks.withColumn("end_max", F.max(F.col("off_q") + F.col("cmax")).over(through))
+              .withColumn("off_max", F.max(F.col("off_q") + F.col("cmax")).over(prior)))
+    bal = (inv.join(chunks.select("product_id", "chunk", "off_n", "off_q", "off_max"),
+                    ["product_id", "chunk"])
+           .withColumn("idx", F.col("off_n") + F.col("local_idx"))
+           .withColumn("reach", F.col("off_q") + F.col("local_reach"))
+           .withColumn("before", F.col("reach") - F.col("quantity"))
+           .withColumn("reach_max", F.greatest(F.coalesce("off_max", F.col("off_q")
+                                                           + F.col("local_max")),
+                                               F.col("off_q") + F.col("local_max"))))
+    return bal, chunks.select("product_id", "chunk", "end_max")
+
+
+def _plan(inventory: DataFrame, demands: DataFrame,
+          cells_per_chunk: int = CELLS_PER_CHUNK) -> tuple[DataFrame, DataFrame]:
+    """(demands with stop index k or null, indexed balances of the demanded products).
+
+    First each demand finds its chunk: the first chunk whose highest running
+    total reaches the demand (an as-of window over the small chunk table).
+    Then, inside that chunk, the first balance whose running maximum reaches
+    it (an as-of window per product and chunk).
+    """
     wanted = demands.select("product_id").distinct()
-    bal = _indexed_balances(inventory, wanted)
-    merged = (bal.select("product_id", F.col("reach_max").alias("key"), F.lit(0).alias("is_d"),
-                         "idx", F.lit(None).cast("bigint").alias("seq"))
+    bal, chunks = _indexed_balances(inventory, wanted, cells_per_chunk)
+    w_chunk = (Window.partitionBy("product_id")
+               .orderBy(F.col("key").desc(), F.col("is_d"), F.col("chunk").desc())
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    routed = (chunks.select("product_id", F.col("end_max").alias("key"), F.lit(0).alias("is_d"),
+                            "chunk", F.lit(None).cast("bigint").alias("seq"))
               .unionByName(demands.select("product_id", F.col("demand").alias("key"),
                                           F.lit(1).alias("is_d"),
-                                          F.lit(None).cast("int").alias("idx"), "seq")))
+                                          F.lit(None).cast("bigint").alias("chunk"), "seq"))
+              .withColumn("target", F.last("chunk", ignorenulls=True).over(w_chunk))
+              .where(F.col("is_d") == 1).select("seq", "target"))
+    located = demands.join(routed, "seq").where(F.col("target").isNotNull())
     # Descending key: every balance whose running maximum reaches the demand is
     # seen before the demand, the lowest index among them last.
-    w = (Window.partitionBy("product_id")
+    w = (Window.partitionBy("product_id", "chunk")
          .orderBy(F.col("key").desc(), F.col("is_d"), F.col("idx").desc())
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    merged = (bal.select("product_id", "chunk", F.col("reach_max").alias("key"),
+                         F.lit(0).alias("is_d"), "idx", F.lit(None).cast("bigint").alias("seq"))
+              .unionByName(located.select("product_id", F.col("target").alias("chunk"),
+                                          F.col("demand").alias("key"), F.lit(1).alias("is_d"),
+                                          F.lit(None).cast("bigint").alias("idx"), "seq")))
     stops = (merged.withColumn("k", F.last("idx", ignorenulls=True).over(w))
              .where(F.col("is_d") == 1).select("seq", "k"))
     return demands.join(stops, "seq", "left"), bal
 
 
-def allocate_pick(inventory: DataFrame, demands: DataFrame) -> DataFrame:
+def allocate_pick(inventory: DataFrame, demands: DataFrame,
+                  cells_per_chunk: int = CELLS_PER_CHUNK) -> DataFrame:
     """Per accepted demand, one row per visited balance: how much to take from it."""
-    planned, bal = _plan(inventory, demands)
+    planned, bal = _plan(inventory, demands, cells_per_chunk)
     visits = (planned.where(F.col("k").isNotNull())
               .select("seq", "product_id", "demand",
                       F.explode(F.sequence(F.lit(1), F.col("k"))).alias("idx")))
@@ -76,9 +130,10 @@ def allocate_pick(inventory: DataFrame, demands: DataFrame) -> DataFrame:
                        F.col("quantity").alias("initial_quantity"))
 
 
-def pick_shortfalls(inventory: DataFrame, demands: DataFrame) -> DataFrame:
+def pick_shortfalls(inventory: DataFrame, demands: DataFrame,
+                    cells_per_chunk: int = CELLS_PER_CHUNK) -> DataFrame:
     """Demands the opening stock cannot cover, with requested and available amounts."""
-    planned, _ = _plan(inventory, demands)
+    planned, _ = _plan(inventory, demands, cells_per_chunk)
     totals = (inventory.join(demands.select("product_id").distinct(), "product_id", "left_semi")
               .groupBy("product_id").agg(F.sum("quantity").alias("available"),
                                          F.count(F.lit(1)).alias("rows")))
