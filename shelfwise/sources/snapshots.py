@@ -67,6 +67,18 @@ def commit(spark: SparkSession, folder: str, tables: dict[str, DataFrame],
     return counts
 
 
+def new_data_folder(folder: str) -> str:
+    """A fresh, never-reused data folder inside a commit folder."""
+    return f"{folder}/data-{uuid.uuid4().hex[:12]}"
+
+
+def write_manifest(spark: SparkSession, folder: str, manifest: dict) -> None:
+    """Write a commit's manifest; a commit is complete once this exists."""
+    text = json.dumps(manifest, ensure_ascii=False)
+    (spark.createDataFrame([(text,)], "manifest STRING").coalesce(1)
+     .write.mode("errorifexists").json(f"{folder}/{MANIFEST}"))
+
+
 def commit_with(spark: SparkSession, folder: str, write, extra: dict | None = None) -> str:
     """Run ``write(data_folder)`` into a fresh data folder, then write the manifest.
 

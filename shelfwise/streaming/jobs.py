@@ -70,72 +70,175 @@ def _read_batches(spark: SparkSession, out: str, name: str) -> DataFrame | None:
 
 # ------------------------------------------------------------ stock stream
 
+SEQ_BUCKET = 1 << 20  # seqs per partition of the seen-seq set
+SEEN_SCHEMA = "seq BIGINT, seq_bucket BIGINT"
+TOUCHED_SCHEMA = "product_id BIGINT"
+FILLS_SCHEMA = "id BIGINT, current_fill BIGINT"
+COMPACT_EVERY = 16  # batches between full snapshots of the balances
+
+
+class StockState:
+    """Current balances of a stock stream: a full snapshot plus per-batch deltas.
+
+    A batch writes only the balances of the products it touched (a delta);
+    every few batches a full snapshot is written and the deltas restart.  A
+    product's current balances come from the newest delta that touched it,
+    else from the snapshot, so reading the state for a set of products or
+    cells never scans more than one snapshot and a bounded run of deltas.
+    """
+
+    def __init__(self, spark: SparkSession, base: DataFrame, deltas: list[tuple[int, str]]):
+        self.spark, self.base, self.deltas = spark, base, deltas
+
+    def balances(self, products: DataFrame | None = None,
+                 cells: DataFrame | None = None) -> DataFrame:
+        """Current balances (id, cell_id, product_id, quantity, placed_at), optionally filtered."""
+        def narrow(df: DataFrame) -> DataFrame:
+            if products is not None:
+                df = df.join(products, "product_id", "left_semi")
+            if cells is not None:
+                df = df.join(cells, "cell_id", "left_semi")
+            return df
+
+        cols = ("id", "cell_id", "product_id", "quantity", "placed_at")
+        if not self.deltas:
+            return narrow(self.base.select(*cols))
+        owners = None
+        for b, folder in self.deltas:
+            touched = (self.spark.read.schema(TOUCHED_SCHEMA)
+                       .parquet(f"{folder}/touched_products").withColumn("batch", F.lit(b)))
+            owners = touched if owners is None else owners.unionByName(touched)
+        latest = owners.groupBy("product_id").agg(F.max("batch").alias("batch"))
+        out = narrow(self.base.select(*cols)).join(latest.select("product_id"), "product_id",
+                                                   "left_anti")
+        for b, folder in self.deltas:
+            mine = latest.where(F.col("batch") == b).select("product_id")
+            part = narrow(self.spark.read.schema(TABLE_SCHEMAS["inventory"])
+                          .parquet(f"{folder}/balances").select(*cols)).join(
+                mine, "product_id", "left_semi")
+            out = out.unionByName(part)
+        return out
+
 
 def run_stock_stream(spark: SparkSession, commands: DataFrame, inventory: DataFrame,
                      cells: DataFrame, products: DataFrame, operations: DataFrame, out: str,
-                     checkpoint: str) -> DataFrame:
+                     checkpoint: str, compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Apply a stream of stock commands batch by batch; return the latest balances.
 
-    Each micro-batch drops seqs already seen in earlier batches, applies the
-    rest in seq order to the balances committed by the previous batch (the
-    opening inventory before the first), and commits a new snapshot version:
-    balances, refreshed cells, log rows and verdicts.  Balances never expire.
+    Each micro-batch drops seqs seen in earlier batches (the seen-seq sets are
+    partitioned by seq bucket, so only the batch's buckets are read), applies
+    the rest in seq order to the current balances of the products it names,
+    and commits its own folder: the new balances of those products, the
+    refreshed fill of every cell it touched, its log rows, verdicts and seqs;
+    the manifest, written last, names the state.  Every few batches balances
+    and seen seqs are compacted into a snapshot.  Balances never expire.
     """
     from shelfwise.operators.ids import assign_ids, next_id
-    from shelfwise.operators.reports import recompute_cell_fill
+    from shelfwise.sources.snapshots import new_data_folder, write_manifest
 
-    def latest_state():
+    def latest_manifest():
         done = _committed_batches(spark, out)
-        if not done:
-            return None
-        return read_manifest(spark, _batch_folder(out, done[-1]))
+        return read_manifest(spark, _batch_folder(out, done[-1])) if done else None
+
+    def state_of(manifest) -> StockState:
+        if manifest is None or manifest["base"] is None:
+            base = inventory
+        else:
+            base = spark.read.schema(TABLE_SCHEMAS["inventory"]).parquet(manifest["base"])
+        deltas = [] if manifest is None else [tuple(d) for d in manifest["deltas"]]
+        return StockState(spark, base, deltas)
+
+    def seen_paths(manifest) -> list[str]:
+        if manifest is None:
+            return []
+        paths = [manifest["base_seen"]] if manifest["base_seen"] else []
+        return paths + [f"{d}/seen" for _, d in manifest["deltas"]]
 
     def process(batch: DataFrame, batch_id: int) -> None:
         folder = _batch_folder(out, batch_id)
         if read_manifest(spark, folder) is not None:
             return  # replay of a committed batch
-        state = latest_state()
-        if state is None:
-            opening, cur_cells = inventory, cells
+        manifest = latest_manifest()
+        state = state_of(manifest)
+        if manifest is None:
             next_log, next_bal = next_id(operations), next_id(inventory)
+            fills = cells.select("id", "current_fill")
         else:
-            opening = spark.read.parquet(f"{state['data']}/inventory")
-            cur_cells = spark.read.parquet(f"{state['data']}/cells")
-            next_log, next_bal = state["next_log_id"], state["next_balance_id"]
-        seen = _read_batches(spark, out, "seen")
-        fresh = distinct_commands(batch)
-        if seen is not None:
-            fresh = fresh.join(seen, "seq", "left_anti")
+            next_log, next_bal = manifest["next_log_id"], manifest["next_balance_id"]
+            fills = spark.read.schema(FILLS_SCHEMA).parquet(manifest["fills"])
+        fresh = distinct_commands(batch).withColumn(
+            "seq_bucket", F.floor(F.col("seq") / F.lit(SEQ_BUCKET)).cast("bigint"))
+        buckets = [r[0] for r in fresh.select("seq_bucket").distinct().collect()]
+        for path in seen_paths(manifest):
+            seen = (spark.read.schema(SEEN_SCHEMA).parquet(path)
+                    .where(F.col("seq_bucket").isin(buckets)))
+            fresh = fresh.join(seen.select("seq"), "seq", "left_anti")
         fresh = fresh.checkpoint()
-        run = apply_commands(fresh, opening, cells, products, already_distinct=True)
-        balances = run.balances.checkpoint()
+        named = (fresh.select("product_id").where(F.col("product_id").isNotNull()).distinct()
+                 .checkpoint())
+        # Capacity checks weigh every product in a target cell, so those balances
+        # come along; only the named products' balances are written back.
+        targets = (fresh.where(F.col("kind") == "MOVE_CHECKED")
+                   .select(F.col("to_cell_id").alias("cell_id")).distinct())
+        opening = (state.balances(products=named)
+                   .unionByName(state.balances(cells=targets)
+                                .join(named, "product_id", "left_anti"))
+                   .checkpoint())
+        run = apply_commands(fresh.drop("seq_bucket"), opening, cells, products,
+                             already_distinct=True)
+        balances = run.balances.join(named, "product_id", "left_semi").checkpoint()
         kept = balances.where(F.col("balance_id").isNotNull())
         new_rows = assign_ids(balances.where(F.col("balance_id").isNull()),
                               ["cell_id", "product_id"], next_bal, id_col="balance_id")
-        new_inv = kept.unionByName(new_rows).select(
+        new_bal = kept.unionByName(new_rows).select(
             F.col("balance_id").alias("id"), "cell_id", "product_id", "quantity", "placed_at")
         log = assign_ids(run.log, ["seq", "sub"], next_log).checkpoint()
-        n_log = log.count()
-        n_new = new_rows.count()
+        touched = run.touched_cells.checkpoint()
+        # A touched cell's fill: the balances of every product there, this batch's included.
+        others = state.balances(cells=touched).join(named, "product_id", "left_anti")
+        in_cells = others.select("cell_id", "quantity").unionByName(
+            new_bal.join(touched, "cell_id", "left_semi").select("cell_id", "quantity"))
+        refreshed = (in_cells.groupBy("cell_id").agg(F.sum("quantity").alias("_fill"))
+                     .join(touched, "cell_id", "right").withColumnRenamed("cell_id", "_tc"))
+        new_fills = (fills.join(refreshed, F.col("id") == F.col("_tc"), "left")
+                     .select("id", F.when(F.col("_tc").isNotNull(),
+                                          F.coalesce("_fill", F.lit(0)))
+                             .otherwise(F.col("current_fill")).cast("bigint")
+                             .alias("current_fill")))
+        n_log, n_new = log.count(), new_rows.count()
         created = F.coalesce(F.col("ts"), F.current_timestamp().cast("timestamp_ntz"))
-        commit(spark, folder, {
-            "inventory": new_inv,
-            "cells": recompute_cell_fill(cur_cells, balances, touched=run.touched_cells),
-            "operations_new": log.select("id", "type", "product_id", "cell_id", "to_cell_id",
-                                         "quantity", "user_id", created.alias("created_at")),
-            "verdicts": run.verdicts,
-            "seen": fresh.select("seq"),
-        }, extra={"batch_id": batch_id, "next_log_id": next_log + n_log,
-                  "next_balance_id": next_bal + n_new})
+
+        data = new_data_folder(folder)
+        new_bal.write.parquet(f"{data}/balances")
+        named.write.parquet(f"{data}/touched_products")
+        new_fills.write.parquet(f"{data}/fills")
+        log.select("id", "type", "product_id", "cell_id", "to_cell_id", "quantity", "user_id",
+                   created.alias("created_at")).write.parquet(f"{data}/operations_new")
+        run.verdicts.write.parquet(f"{data}/verdicts")
+        fresh.select("seq", "seq_bucket").write.partitionBy("seq_bucket").parquet(f"{data}/seen")
+        deltas = [] if manifest is None else [list(d) for d in manifest["deltas"]]
+        deltas.append([batch_id, data])
+        base = None if manifest is None else manifest["base"]
+        base_seen = None if manifest is None else manifest["base_seen"]
+        if len(deltas) >= compact_every:
+            merged = StockState(spark, state.base, [tuple(d) for d in deltas])
+            merged.balances().write.parquet(f"{data}/snapshot")
+            seen_all = None
+            for path in seen_paths({"base_seen": base_seen, "deltas": deltas}):
+                part = spark.read.schema(SEEN_SCHEMA).parquet(path)
+                seen_all = part if seen_all is None else seen_all.unionByName(part)
+            seen_all.write.partitionBy("seq_bucket").parquet(f"{data}/snapshot_seen")
+            base, base_seen, deltas = f"{data}/snapshot", f"{data}/snapshot_seen", []
+        write_manifest(spark, folder, {
+            "data": data, "batch_id": batch_id, "next_log_id": next_log + n_log,
+            "next_balance_id": next_bal + n_new, "fills": f"{data}/fills", "base": base,
+            "base_seen": base_seen, "deltas": deltas})
 
     query = (commands.writeStream.foreachBatch(process)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
-    state = latest_state()
-    if state is None:
-        return inventory.select("cell_id", "product_id", "quantity", "placed_at")
-    return spark.read.parquet(f"{state['data']}/inventory").select(
-        "cell_id", "product_id", "quantity", "placed_at")
+    state = state_of(latest_manifest())
+    return state.balances().select("cell_id", "product_id", "quantity", "placed_at")
 
 
 # ------------------------------------------------------------- cell fills

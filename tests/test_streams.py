@@ -6,6 +6,7 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.operators.movements import apply_commands
@@ -50,17 +51,18 @@ def _stream(spark, folder, name):
     return J.read_stream(spark, folder, name, max_files_per_trigger=1)
 
 
-def test_stock_stream_equals_batch_across_batches_and_restart(spark, tiny):
-    _, files = _split(tiny, "commands", "seq", 4)
+@pytest.mark.parametrize("compact_every", [2, 16])
+def test_stock_stream_equals_batch_across_batches_and_restart(spark, tiny, compact_every):
+    _, files = _split(tiny, "commands", "seq", 5)
     src = _staged(files, 2)
     work = tempfile.mkdtemp(prefix="stream-stock-")
     tables = [_read(spark, tiny, n) for n in ("inventory", "cells", "products", "operations")]
     J.run_stock_stream(spark, _stream(spark, src, "commands"), *tables, f"{work}/out",
-                       f"{work}/ck")
-    _add(src, files, 4)  # the job stops and restarts with the rest of the feed
+                       f"{work}/ck", compact_every)
+    _add(src, files, 5)  # the job stops and restarts with the rest of the feed
     got = J.run_stock_stream(spark, _stream(spark, src, "commands"), *tables, f"{work}/out",
-                             f"{work}/ck")
-    assert len(J._committed_batches(spark, f"{work}/out")) >= 3
+                             f"{work}/ck", compact_every)
+    assert len(J._committed_batches(spark, f"{work}/out")) >= 4
     want = apply_commands(_read(spark, tiny, "commands"), tables[0], tables[1], tables[2]).balances
     key = lambda r: (r.cell_id, r.product_id, r.quantity, r.placed_at)
     assert sorted(map(key, got.collect())) == sorted(map(key, want.collect()))
@@ -107,3 +109,21 @@ def test_movement_summary_stream_equals_batch(spark, tiny):
                                         f"{work}/ck")
     want = daily_movement_summary(_read(spark, tiny, "operations"))
     assert sorted(got.collect()) == sorted(want.select(*got.columns).collect())
+
+
+def test_repeated_seq_in_a_later_batch_is_ignored(spark, tiny):
+    import shutil
+    _, files = _split(tiny, "commands", "seq", 3)
+    # A later file re-delivers the first file's rows: every repeat must be ignored.
+    folder = tempfile.mkdtemp(prefix="stream-redelivery-")
+    repeat = os.path.join(folder, "part-999.parquet")
+    shutil.copyfile(files[0], repeat)
+    src = _staged(files, 3)
+    os.link(repeat, os.path.join(src, "part-999.parquet"))
+    work = tempfile.mkdtemp(prefix="stream-stock-")
+    tables = [_read(spark, tiny, n) for n in ("inventory", "cells", "products", "operations")]
+    got = J.run_stock_stream(spark, _stream(spark, src, "commands"), *tables, f"{work}/out",
+                             f"{work}/ck", 2)
+    want = apply_commands(_read(spark, tiny, "commands"), tables[0], tables[1], tables[2]).balances
+    key = lambda r: (r.cell_id, r.product_id, r.quantity, r.placed_at)
+    assert sorted(map(key, got.collect())) == sorted(map(key, want.collect()))
