@@ -5,6 +5,9 @@ from __future__ import annotations
 import pytest
 
 from shelfwise.plans import exports as X
+from shelfwise.plans import masterdata as D
+from shelfwise.plans import requests as Q
+from shelfwise.plans import streams as T
 from shelfwise.plans import reports as P
 from shelfwise.plans import stock as S
 from shelfwise.reference_sql import reference_sql
@@ -50,6 +53,10 @@ REPORTS = {
     "export_inventory_csv": X.run_export_inventory_csv,
     "export_operations_json": X.run_export_operations_json,
     "write_snapshot": X.run_write_snapshot,
+    "lookup_by_key": Q.run_lookup_by_key,
+    "provision_cell_grid": D.run_provision_cell_grid,
+    "stream_movement_summary": T.run_stream_movement_summary,
+    "stream_cell_fill": T.run_stream_cell_fill,
 }
 
 
