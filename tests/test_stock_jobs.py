@@ -95,3 +95,18 @@ def test_rebuild_handles_update_to_zero_and_self_move(spark):
            for r in rebuild_balances_from_log(spark.createDataFrame(rows, OPERATIONS)).collect()}
     # update to 0 keeps the row, the self-move (-3 then +3 from 0) ends at 0 and is deleted
     assert got == {(12, 3): 1, (13, 4): 0}
+
+
+def test_table_profile_reports_missing_and_empty(spark, tiny):
+    import tempfile
+    from shelfwise.plans.reports import table_profile
+    from shelfwise.schema import USERS
+    root = tempfile.mkdtemp(prefix="profile-")
+    _read(spark, tiny, "zones").write.parquet(f"{root}/zones.parquet")
+    spark.createDataFrame([], USERS).write.parquet(f"{root}/users.parquet")
+    got = {r.table_name: (r.row_count, r.status) for r in table_profile(spark, root).collect()}
+    assert got["zones"] == (_read(spark, tiny, "zones").count(), "ok")
+    assert got["users"] == (0, "empty")
+    assert got["cells"] == (None, "missing")
+    assert set(got) == {"users", "zones", "cells", "products", "categories", "inventory",
+                        "operations"}
