@@ -28,6 +28,9 @@ def _split(root, name, key, parts):
     for i in range(parts):
         path = os.path.join(folder, f"part-{i:03d}.parquet")
         pq.write_table(table.slice(i * step, step), path)
+        # The file source takes files in modification-time order (milliseconds):
+        # distinct times keep the arrival order equal to the seq order.
+        os.utime(path, (1_700_000_000 + i * 10, 1_700_000_000 + i * 10))
         files.append(path)
     return folder, files
 
@@ -118,6 +121,7 @@ def test_repeated_seq_in_a_later_batch_is_ignored(spark, tiny):
     folder = tempfile.mkdtemp(prefix="stream-redelivery-")
     repeat = os.path.join(folder, "part-999.parquet")
     shutil.copyfile(files[0], repeat)
+    os.utime(repeat, (1_800_000_000, 1_800_000_000))
     src = _staged(files, 3)
     os.link(repeat, os.path.join(src, "part-999.parquet"))
     work = tempfile.mkdtemp(prefix="stream-stock-")
