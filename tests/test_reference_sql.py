@@ -54,6 +54,7 @@ REPORTS = {
     "export_operations_json": X.run_export_operations_json,
     "write_snapshot": X.run_write_snapshot,
     "lookup_by_key": Q.run_lookup_by_key,
+    "check_constraints": D.run_check_constraints,
     "provision_cell_grid": D.run_provision_cell_grid,
     "stream_movement_summary": T.run_stream_movement_summary,
     "stream_cell_fill": T.run_stream_cell_fill,
