@@ -58,12 +58,17 @@ def integer_from_text(text: Column) -> Column:
 
 
 def timestamp_bound(text: Column) -> Column:
-    """A date ('yyyy-MM-dd', meaning midnight at its start) or a date and time."""
+    """A date ('yyyy-MM-dd', meaning midnight at its start) or a date and time, as TIMESTAMP_NTZ.
+
+    ``try_to_timestamp`` decides whether the text is valid without raising;
+    the value itself is parsed straight to TIMESTAMP_NTZ, so no session time
+    zone is involved.
+    """
     t = F.trim(text)
-    return F.coalesce(
-        F.try_to_timestamp(t, F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSS]")),
-        F.try_to_timestamp(t, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")),
-        F.try_to_timestamp(t, F.lit("yyyy-MM-dd'T'HH:mm[:ss]")),
-        F.try_to_timestamp(t, F.lit("yyyy-MM-dd HH:mm")),
-        F.try_to_timestamp(t, F.lit("yyyy-MM-dd")),
-    ).cast("timestamp_ntz")
+    out = None
+    for pattern in ("yyyy-MM-dd HH:mm:ss[.SSSSSS]", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
+                    "yyyy-MM-dd'T'HH:mm[:ss]", "yyyy-MM-dd HH:mm", "yyyy-MM-dd"):
+        valid = F.try_to_timestamp(t, F.lit(pattern)).isNotNull()
+        value = F.to_timestamp_ntz(t, F.lit(pattern))
+        out = F.when(valid, value) if out is None else out.when(valid, value)
+    return out

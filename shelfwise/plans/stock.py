@@ -52,7 +52,7 @@ def commit_stock_run(spark: SparkSession, folder: str, run: StockRun, inventory:
         F.col("balance_id").alias("id"), "cell_id", "product_id", "quantity", "placed_at")
     new_cells = recompute_cell_fill(cells, balances, touched=run.touched_cells)
     log = assign_ids(run.log, ["seq", "sub"], next_id(operations))
-    created = F.coalesce(F.col("ts"), F.lit(run_time).cast("timestamp_ntz"))
+    created = F.coalesce(F.col("ts"), F.lit(run_time.isoformat(sep=" ")).cast("timestamp_ntz"))
     new_log = log.select("id", "type", "product_id", "cell_id", "to_cell_id", "quantity",
                          "user_id", created.alias("created_at"),
                          F.to_date(created).alias("op_date"))

@@ -8,6 +8,8 @@ stream's own checkpoint folder makes the source resume where it stopped.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -19,6 +21,16 @@ from shelfwise.sources.requests import ingest_requests
 from shelfwise.sources.snapshots import commit, read_manifest
 
 
+def utc_instant(wall_clock_utc):
+    """The instant of a TIMESTAMP_NTZ that holds UTC wall-clock time, whatever the session zone.
+
+    The wall clock is written out with an explicit UTC offset and read back, which is
+    exact in every zone, daylight-saving changes included.
+    """
+    text = F.concat(F.date_format(wall_clock_utc, "yyyy-MM-dd HH:mm:ss.SSSSSS"), F.lit("Z"))
+    return F.to_timestamp(text, "yyyy-MM-dd HH:mm:ss.SSSSSSX")
+
+
 def read_stream(spark: SparkSession, folder: str, table: str, file_name: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of ``table`` (read with its declared schema) from ``folder``.
@@ -206,7 +218,8 @@ def run_stock_stream(spark: SparkSession, commands: DataFrame, inventory: DataFr
                              .otherwise(F.col("current_fill")).cast("bigint")
                              .alias("current_fill")))
         n_log, n_new = log.count(), new_rows.count()
-        created = F.coalesce(F.col("ts"), F.current_timestamp().cast("timestamp_ntz"))
+        run_time = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+        created = F.coalesce(F.col("ts"), F.lit(run_time.isoformat(sep=" ")).cast("timestamp_ntz"))
 
         data = new_data_folder(folder)
         new_bal.write.parquet(f"{data}/balances")
@@ -301,7 +314,7 @@ def run_request_ingest_stream(spark: SparkSession, requests: DataFrame, out: str
     row whose event time is at or below the watermark, so the delay is the
     stated lateness plus a minute: a request exactly that late is still kept.
     """
-    deduped = (requests.withColumn("_event", F.col("received_at").cast("timestamp"))
+    deduped = (requests.withColumn("_event", utc_instant(F.col("received_at")))
                .withWatermark("_event", f"{lateness} 1 minute")
                .dropDuplicatesWithinWatermark(["request_id"]).drop("_event"))
 
@@ -336,16 +349,18 @@ def run_movement_summary_stream(spark: SparkSession, operations: DataFrame, out:
     # A row at or below the watermark is dropped, so a minute of margin keeps
     # rows that are exactly the stated lateness behind.
     events = (operations.where(F.col("created_at").isNotNull())
-              .withColumn("_event", F.col("created_at").cast("timestamp"))
+              .withColumn("_event", utc_instant(F.col("created_at")))
               .withWatermark("_event", f"{lateness} 1 minute"))
     grouped = events.groupBy(F.window("_event", "1 day").alias("w"), "type", "product_id").agg(
         F.count(F.lit(1)).alias("movements"), F.sum("quantity").alias("units"))
+    # Windows are aligned on UTC days; the day is read from the epoch, not the session zone.
+    day = F.date_from_unix_date((F.unix_seconds(F.col("w.start")) / F.lit(86400)).cast("int"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
         folder = _batch_folder(out, batch_id)
         if read_manifest(spark, folder) is None:
             commit(spark, folder, {"groups": batch.select(
-                F.to_date(F.col("w.start")).alias("day"), "type", "product_id", "movements",
+                day.alias("day"), "type", "product_id", "movements",
                 "units", F.lit(batch_id).alias("batch_id"))}, extra={"batch_id": batch_id})
 
     query = (grouped.writeStream.outputMode("update").foreachBatch(process)
