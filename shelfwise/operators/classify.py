@@ -60,7 +60,7 @@ def name_tokens(products: DataFrame) -> DataFrame:
 def predict_categories(products: DataFrame, categories: DataFrame,
                        folds: int = FOLDS, alpha: float = SMOOTHING) -> DataFrame:
     """id, predicted_category_id, labelled (whether the product had a valid category)."""
-    valid = categories.select(F.col("id").alias("category_id")).distinct()
+    valid = categories.select(F.col("id").alias("category_id"))
     labelled = products.select("id", "category_id").join(valid, "category_id", "left_semi")
     fold = F.pmod(F.xxhash64("id"), F.lit(folds)).cast("int")
     items = (products.select("id")

@@ -29,6 +29,7 @@ from __future__ import annotations
 
 import logging
 import time
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -107,13 +108,12 @@ def judge_static(cmds: DataFrame, cells: DataFrame, products: DataFrame) -> Data
     tgt = cells.select(F.col("id").alias("_target_key"), F.lit(True).alias("_target_ok"),
                        F.col("capacity").alias("target_capacity"))
     prd = products.select(F.col("id").alias("_product_key"), F.lit(True).alias("_product_ok"))
+    # Cell and product ids are unique, so each probe finds at most one row and
+    # the dimensions are joined as they are, without a de-duplicating shuffle.
     joined = (cmds
-              .join(src.dropDuplicates(["_cell_key"]), F.col("cell_id") == F.col("_cell_key"),
-                    "left")
-              .join(tgt.dropDuplicates(["_target_key"]),
-                    F.col("to_cell_id") == F.col("_target_key"), "left")
-              .join(prd.dropDuplicates(["_product_key"]),
-                    F.col("product_id") == F.col("_product_key"), "left"))
+              .join(src, F.col("cell_id") == F.col("_cell_key"), "left")
+              .join(tgt, F.col("to_cell_id") == F.col("_target_key"), "left")
+              .join(prd, F.col("product_id") == F.col("_product_key"), "left"))
     return joined.select(*COMMAND_COLUMNS, "target_capacity",
                          static_reason().alias("static_reason"))
 
@@ -145,10 +145,43 @@ def _fold_input(commands: DataFrame, opening: DataFrame) -> DataFrame:
     return cmd_rows.unionByName(open_rows)
 
 
+_COALESCE_CONF = "spark.sql.adaptive.coalescePartitions.enabled"
+
+
+@contextmanager
+def _exact_partitions(spark):
+    """Keep adaptive execution from regrouping the fold's shuffle partitions.
+
+    The fold needs every row of a product -- opening balances and commands --
+    in one partition, in order.  Adaptive coalescing may read the shuffle of a
+    union in groups that split a product, so it is switched off while the fold
+    runs and restored afterwards.
+    """
+    previous = spark.conf.get(_COALESCE_CONF, None)
+    spark.conf.set(_COALESCE_CONF, "false")
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(_COALESCE_CONF)
+        else:
+            spark.conf.set(_COALESCE_CONF, previous)
+
+
 def _run_fold(rows: DataFrame, partitions: int) -> DataFrame:
-    ordered = (rows.repartition(partitions, "product_id")
-               .sortWithinPartitions("product_id", "row_kind", "seq"))
-    return ordered.mapInPandas(SF.fold_partitions, SF.FOLD_OUTPUT_DDL)
+    """Fold the rows and materialise the result (a checkpoint in the shared folder).
+
+    The shuffle key is a hash of product_id computed above the union of
+    balances and commands, so no planner rule can take the inputs' own
+    partitioning by product_id as already satisfying it: every product's rows
+    always meet in one partition.
+    """
+    ordered = (rows.withColumn("_fold_key", F.xxhash64("product_id"))
+               .repartition(partitions, "_fold_key")
+               .sortWithinPartitions("product_id", "row_kind", "seq")
+               .drop("_fold_key"))
+    with _exact_partitions(rows.sparkSession):
+        return ordered.mapInPandas(SF.fold_partitions, SF.FOLD_OUTPUT_DDL).checkpoint()
 
 
 def _capacity_verdicts(checked: DataFrame, opening_fill: DataFrame,
@@ -216,8 +249,7 @@ def _settle_capacity(eligible: DataFrame, fold_opening: DataFrame, opening: Data
         caps = new_caps.select("seq", "cap_ok")
         dirty_cmds = eligible.join(dirty, "product_id", "left_semi")
         dirty_open = fold_opening.join(dirty, "product_id", "left_semi")
-        refolded = _run_fold(_fold_input(dirty_cmds.join(caps, "seq", "left"), dirty_open),
-                             n).checkpoint()
+        refolded = _run_fold(_fold_input(dirty_cmds.join(caps, "seq", "left"), dirty_open), n)
         pieces.append((rounds, dirty, refolded))
         changes = (changes.join(dirty, "product_id", "left_anti")
                    .unionByName(target_changes(refolded)).checkpoint())
@@ -270,7 +302,7 @@ def apply_commands(commands: DataFrame, opening: DataFrame, cells: DataFrame,
                             + F.col("quantity")).alias("cap_ok")))
     rows = _fold_input(eligible.join(caps, "seq", "left"), fold_opening)
     started = time.perf_counter()
-    folded = _run_fold(rows, n).checkpoint()
+    folded = _run_fold(rows, n)
     logger.info("first fold in %.2fs", time.perf_counter() - started)
     rounds = 1
 

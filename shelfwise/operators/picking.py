@@ -29,7 +29,7 @@ from shelfwise.operators.movements import distinct_commands
 def ship_demands(commands: DataFrame, products: DataFrame) -> DataFrame:
     """Distinct SHIP commands with a positive quantity for a known product."""
     ships = distinct_commands(commands.where(F.col("kind") == "SHIP"))
-    known = products.select(F.col("id").alias("product_id")).distinct()
+    known = products.select(F.col("id").alias("product_id"))
     return (ships.where(F.col("quantity").isNotNull() & (F.col("quantity") > 0))
             .join(known, "product_id", "left_semi")
             .select("seq", "product_id", F.col("quantity").alias("demand")))

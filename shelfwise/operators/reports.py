@@ -190,7 +190,7 @@ def occupied_cells(cells: DataFrame, zones: DataFrame, inventory: DataFrame,
 def product_locations(product_ids: DataFrame, inventory: DataFrame, cells: DataFrame,
                       zones: DataFrame) -> DataFrame:
     """For each requested product, the balances holding it with cell and zone details."""
-    wanted = product_ids.select("product_id").where(F.col("product_id").isNotNull()).distinct()
+    wanted = product_ids.select("product_id").where(F.col("product_id").isNotNull())
     inv = inventory.select("cell_id", "product_id", "quantity").join(
         wanted, "product_id", "left_semi")
     c = _with_zone_name(cells.select(*CELL_COLUMNS), zones)

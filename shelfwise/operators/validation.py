@@ -11,14 +11,14 @@ from shelfwise.operators.movements import distinct_commands
 def validate_references(commands: DataFrame, cells: DataFrame, products: DataFrame) -> DataFrame:
     """Per distinct seq: whether its cells and product exist, else the first missing one.
 
-    Existence probes are left joins against the distinct keys, so neither side
+    Existence probes are left joins against the key columns, so neither side
     is collected and a skewed product is split by adaptive execution.
     """
     cmds = distinct_commands(commands)
-    cell_keys = cells.select(F.col("id")).distinct()
-    src = cell_keys.select(F.col("id").alias("_src"))
-    tgt = cell_keys.select(F.col("id").alias("_tgt"))
-    prd = products.select(F.col("id").alias("_prd")).distinct()
+    # Ids are unique in cells and products: each probe matches at most one row.
+    src = cells.select(F.col("id").alias("_src"))
+    tgt = cells.select(F.col("id").alias("_tgt"))
+    prd = products.select(F.col("id").alias("_prd"))
     j = (cmds.join(src, F.col("cell_id") == F.col("_src"), "left")
          .join(tgt, F.col("to_cell_id") == F.col("_tgt"), "left")
          .join(prd, F.col("product_id") == F.col("_prd"), "left"))
