@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shelfwise.llm.decontaminate import mark_passages
 from shelfwise.llm.lattice import link_embeddings
+from shelfwise.llm.mixing import mix_sources
 from shelfwise.llm.simhash import mark_near_duplicates
+from shelfwise.llm.url_filter import judge_urls
+from shelfwise.llm.warc import read_records, write_archives
+
+URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"),
+             ("org", "/fr/", "allow")]
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -35,3 +41,21 @@ def run_embedding_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     return link_embeddings(_table(spark, root, "embeddings")).select(
         "vec_id", "n_links", F.col("component").alias("component_id"),
         (F.col("vec_id") == F.col("component")).alias("kept"))
+
+
+def run_url_filter(spark: SparkSession, root: str) -> DataFrame:
+    """The verdict of the URL rules on every page."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return judge_urls(_table(spark, root, "pages").select("page_id", "url"), rules).select("page_id", "judged.*")
+
+
+def run_source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """How many words a training mix with weighted sources takes of every document."""
+    return mix_sources(_table(spark, root, "documents"), ["doc_id"], "mixed").select(
+        "doc_id", "mixed.size", "mixed.source_size", "mixed.target", "mixed.taken")
+
+
+def run_page_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Archive all pages, read every record back by its index entry, and tell what was stored."""
+    return read_records(write_archives(_table(spark, root, "pages"))).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
