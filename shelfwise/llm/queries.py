@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from shelfwise.llm.decontaminate import mark_passages
 from shelfwise.llm.lattice import link_embeddings
+from shelfwise.llm.lines import drop_repeated_lines
 from shelfwise.llm.mixing import mix_sources
+from shelfwise.llm.quality import score_quality, train_quality
 from shelfwise.llm.simhash import mark_near_duplicates
 from shelfwise.llm.url_filter import judge_urls
 from shelfwise.llm.warc import read_records, write_archives
 
+GOOD_SCORE = 0.3
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"),
              ("org", "/fr/", "allow")]
 
@@ -59,3 +62,27 @@ def run_page_archive(spark: SparkSession, root: str) -> DataFrame:
     """Archive all pages, read every record back by its index entry, and tell what was stored."""
     return read_records(write_archives(_table(spark, root, "pages"))).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def in_test_fold(doc_id: Column) -> Column:
+    """Whether a document is kept out of training, to measure what was learned."""
+    return F.crc32(doc_id.cast("string")) % 5 == 0
+
+
+def train_on_folder(spark: SparkSession, root: str, docs: DataFrame):
+    labels = _table(spark, root, "labels").where(~in_test_fold(F.col("doc_id")))
+    return train_quality(docs, labels)
+
+
+def run_quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The quality of every document, learned from the labelled ones outside the test fold."""
+    docs = _table(spark, root, "documents")
+    return score_quality(docs, train_on_folder(spark, root, docs), ["doc_id"], "score").select(
+        "doc_id", F.coalesce(in_test_fold(F.col("doc_id")), F.lit(False)).alias("held_out"), "score",
+        (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
+
+
+def run_line_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the lines that occur, exactly or nearly, before."""
+    return drop_repeated_lines(_table(spark, root, "documents").select("doc_id", "text")).select(
+        "doc_id", F.col("lines.all").alias("n_lines"), F.col("lines.removed").alias("n_removed"), "text")
