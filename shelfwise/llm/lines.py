@@ -17,7 +17,7 @@ EDITS = 2
 MIN_CHARS = 20
 """Shorter lines are headings, brackets and the like; they always stay."""
 SENT_LINES = 500_000
-"""Most line hashes sent to every executor at once; a longer list is joined by shuffle."""
+"""Most lines or documents listed to every executor at once; a longer list is joined by shuffle."""
 
 
 def _segment(length: Column, number: int, edits: int) -> tuple[Column, Column]:
@@ -56,37 +56,46 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
     """
     width = 2 * edits + 1
     whole = (1 << width) - 1
-    letters_a, letters_b = F.split(a, ""), F.split(b, "")
+    first = [((1 << (d + 1)) - 1) << edits & whole for d in range(edits + 1)]
     state = lambda values: F.struct(*[v.cast("long").alias(f"d{d}") for d, v in enumerate(values)])
 
-    def step(now: Column, j: Column) -> Column:
-        letter = F.get(letters_b, j)
-        same = sum((F.coalesce(F.get(letters_a, j - edits + i) == letter, F.lit(False)).cast("long") * (1 << i)
-                    for i in range(1, width)),
-                   F.coalesce(F.get(letters_a, j - edits) == letter, F.lit(False)).cast("long"))
+    def step(words: Column, now: Column, j: Column) -> Column:
+        letter, letters = F.get(words["b"], j), words["a"]
+        same = F.lit(0).cast("long")
+        for i in range(width):
+            same = same + F.when(F.get(letters, j - edits + i) == letter, F.lit(1 << i)).otherwise(F.lit(0))
         # Rows before the first character of ``a`` do not exist.
-        real = F.lit(whole).bitwiseAND(F.call_function(
-            "shiftleft", F.lit(whole), F.greatest(F.lit(0), F.lit(edits - 1) - j)))
-        made: list[Column] = []
-        for d in range(edits + 1):
-            value = now[f"d{d}"].bitwiseAND(same)
-            if d:
+        real = F.lit(whole).bitwiseAND(F.call_function("shiftleft", F.lit(whole), F.greatest(F.lit(0), F.lit(edits - 1) - j)))
+
+        def move(same: Column) -> Column:
+            made = [now["d0"].bitwiseAND(same)]
+            for d in range(1, edits + 1):
                 before = now[f"d{d - 1}"]
-                value = (value.bitwiseOR(before).bitwiseOR(F.shiftright(before, 1))
-                         .bitwiseOR(F.shiftleft(made[-1], 1)))
-            made.append(value.bitwiseAND(real))
-        return state(made)
+                made.append(now[f"d{d}"].bitwiseAND(same).bitwiseOR(before).bitwiseOR(F.shiftright(before, 1))
+                            .bitwiseOR(F.shiftleft(made[-1], 1)).bitwiseAND(real))
+            return state(made)
+
+        return _once(same, move)
+
+    def reached(words: Column) -> Column:
+        end = F.aggregate(F.sequence(F.lit(0), F.size(words["b"]) - 1), state(map(F.lit, first)),
+                          lambda now, j: step(words, now, j), lambda s: s[f"d{edits}"])
+        at = F.greatest(F.lit(0), F.size(words["a"]) - F.size(words["b"]) + edits)
+        return F.call_function("shiftright", end, at).bitwiseAND(F.lit(1)) == 1
+
+    lengths = F.length(a) - F.length(b)
+    return (F.when(F.abs(lengths) > edits, False).when((F.length(a) == 0) | (F.length(b) == 0), True)
+            .otherwise(_once(F.struct(F.split(a, "").alias("a"), F.split(b, "").alias("b")), reached)))
+
 
-    first = state([F.lit(((1 << (d + 1)) - 1) << edits & whole) for d in range(edits + 1)])
-    at = F.length(a) - F.length(b) + edits
-    end = F.aggregate(F.sequence(F.lit(0), F.length(b) - 1), first, step, lambda s: s[f"d{edits}"])
-    end = F.when(F.length(b) > 0, end).otherwise(F.lit(((1 << (edits + 1)) - 1) << edits & whole))
-    return (F.abs(F.length(a) - F.length(b)) <= edits) & (F.call_function(
-        "shiftright", end, F.greatest(F.lit(0), at)).bitwiseAND(F.lit(1)) == 1)
+def _once(value: Column, use) -> Column:
+    """``use(value)`` with the value worked out once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
 def _lines(docs: DataFrame, text: str, min_chars: int, *columns: Column) -> DataFrame:
-    return docs.select(*columns, F.posexplode(F.split(F.col(f"`{text}`"), "\n")).alias("at", "line")).where(
+    rows = docs.select(*columns, F.col(f"`{text}`").alias("body"))
+    return rows.select(*rows.columns[:-1], F.posexplode_outer(F.split("body", "\n")).alias("at", "line")).where(
         F.length("line") >= min_chars)
 
 
@@ -131,6 +140,8 @@ def drop_repeated_lines(docs: DataFrame, *, id: str = "doc_id", text: str = "tex
             .where("n > 1").drop("n"))
     gone = (found.join(many, ["hash", "check"]).where(~place.eqNullSafe(F.col("first")))
             .groupBy("own0", "own1").agg(F.collect_set("at").alias("gone")))
+    gone = cut(gone)
+    gone = F.broadcast(gone) if gone.count() <= SENT_LINES else gone
     names = [f"c{i}" for i in range(len(docs.columns))]
     rows = docs.toDF(*names).select("*", *[F.xxhash64(F.lit(n), names[docs.columns.index(id)], names[docs.columns.index(text)])
                                            .alias(f"own{n}") for n in range(2)]).join(gone, ["own0", "own1"], "left")

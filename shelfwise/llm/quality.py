@@ -8,6 +8,7 @@ passages matter is learned with them.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -17,9 +18,9 @@ from pyspark.sql import types as T
 from shelfwise.llm.batches import annotate, utf8_buffer
 
 PASSAGE_BYTES = 512
-TRAIN_DOCS = 12_000
+TRAIN_DOCS = 8_000
 """Most labelled documents that a model is fitted on; every document is scored."""
-HIDDEN, STEPS = 16, 400
+HIDDEN, STEPS, STEP_DOCS = 16, 400, 512
 
 # Kinds of bytes: white space, line feed, lower-case, capital, digit, beyond ASCII, full stop,
 # comma, exclamation mark, bar, other symbols, other.
@@ -95,17 +96,22 @@ def _forward(w: dict[str, np.ndarray], x: np.ndarray, many: np.ndarray) -> dict[
 
 
 def fit(passages: np.ndarray, many: np.ndarray, labels: np.ndarray, seed: int = 5) -> Attention:
-    """Fit to labelled bags by gradient descent with momentum terms (Adam) on the log loss."""
+    """Fit to labelled bags, in any order, by stochastic gradient descent (Adam) on the log loss."""
     rng = np.random.default_rng(seed)
     mean, scale = passages.mean(0), passages.std(0) + 1e-3
     x, size = (passages - mean) / scale, passages.shape[1]
-    draw = lambda *shape: rng.normal(size=shape) / np.sqrt(shape[0])
+    draw = lambda *shape: (rng.normal(size=shape) / np.sqrt(shape[0])).astype(passages.dtype)
+    labels = labels.astype(passages.dtype)
     share = np.clip(labels.mean(), 0.01, 0.99)
-    w = {"encode": draw(size, HIDDEN), "shift": np.zeros(HIDDEN), "view": draw(HIDDEN, HIDDEN),
+    w = {"encode": draw(size, HIDDEN), "shift": np.zeros(HIDDEN, passages.dtype), "view": draw(HIDDEN, HIDDEN),
          "gate": draw(HIDDEN, HIDDEN), "attend": draw(HIDDEN), "out": draw(HIDDEN) * 0.1,
-         "bias": np.array(np.log(share / (1 - share)))}
+         "bias": np.array(np.log(share / (1 - share)), passages.dtype)}
     speed, power = ({k: np.zeros_like(v) for k, v in w.items()} for _ in range(2))
+    ends, everything, truth = np.cumsum(many), (x, many), labels
     for step in range(1, STEPS + 1):
+        at = step * STEP_DOCS % max(1, len(truth) - STEP_DOCS + 1)
+        labels, many = truth[at:at + STEP_DOCS], everything[1][at:at + STEP_DOCS]
+        x = everything[0][ends[at] - many[0]:ends[at + len(many) - 1]]
         f = _forward(w, x, many)
         bag, share = f["bag"], f["share"]
         miss = (f["score"] - labels) / len(labels)
@@ -141,12 +147,13 @@ def train_quality(docs: DataFrame, labels: DataFrame, *, id: str = "doc_id", tex
     known = docs.select(F.col(id).alias("id"), F.col(text).alias("text")).join(F.broadcast(picked), "id")
     pack = lambda texts: [p.astype("<f4").tobytes() for p in np.split(*(lambda x, n: (x, np.cumsum(n)[:-1]))(*encode(texts)))]
     rows = annotate(known, "text", ["id", "label"], "passages", T.BinaryType(), pack).collect()
-    rows.sort(key=lambda r: (r.id, r.label, bytes(r.passages)))
+    # In an order that has nothing to do with the rows' contents, the same for every run.
+    rows.sort(key=lambda r: (crc32(repr(r.id).encode()), r.label, bytes(r.passages)))
     truth = np.array([r.label for r in rows], np.float64)
     if len(set(truth)) < 2:
         return float((truth.sum() + 1) / (len(truth) + 2))
     bags = [np.frombuffer(r.passages, "<f4").reshape(-1, _FEATURES) for r in rows]
-    return fit(np.concatenate(bags).astype(np.float64), np.array([len(b) for b in bags]), truth)
+    return fit(np.concatenate(bags), np.array([len(b) for b in bags]), truth)
 
 
 def score_quality(docs: DataFrame, model: Attention | float, keep: list[str], name: str, text: str = "text") -> DataFrame:
@@ -159,6 +166,6 @@ def score_quality(docs: DataFrame, model: Attention | float, keep: list[str], na
     def score(texts: pa.Array) -> pa.Array:
         if isinstance(shared.value, float):
             return pa.array(np.full(len(texts), shared.value))
-        return pa.array(shared.value.score(*encode(texts)))
+        return pa.array(shared.value.score(*encode(texts)).astype(np.float64))
 
     return annotate(docs, text, keep, name, T.DoubleType(), score)

@@ -10,6 +10,7 @@ from shelfwise.llm.lines import drop_repeated_lines
 from shelfwise.llm.mixing import mix_sources
 from shelfwise.llm.quality import score_quality, train_quality
 from shelfwise.llm.simhash import mark_near_duplicates
+from shelfwise.llm.suffixes import remove_repeats
 from shelfwise.llm.url_filter import judge_urls
 from shelfwise.llm.warc import read_records, write_archives
 
@@ -86,3 +87,9 @@ def run_line_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the lines that occur, exactly or nearly, before."""
     return drop_repeated_lines(_table(spark, root, "documents").select("doc_id", "text")).select(
         "doc_id", F.col("lines.all").alias("n_lines"), F.col("lines.removed").alias("n_removed"), "text")
+
+
+def run_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document is passages that occur elsewhere too, and what is left."""
+    return remove_repeats(_table(spark, root, "documents"), ["doc_id"], "left").select(
+        "doc_id", "left.n_bytes", "left.n_removed", "left.n_spans", F.sha2("left.kept", 256).alias("kept_sha256"))
