@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from shelfwise.llm.decontaminate import mark_passages
 from shelfwise.llm.lattice import link_embeddings
+from shelfwise.llm.licenses import find_notices, train_notices
 from shelfwise.llm.lines import drop_repeated_lines
 from shelfwise.llm.mixing import mix_sources
 from shelfwise.llm.quality import score_quality, train_quality
@@ -93,3 +94,11 @@ def run_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """How much of every document is passages that occur elsewhere too, and what is left."""
     return remove_repeats(_table(spark, root, "documents"), ["doc_id"], "left").select(
         "doc_id", "left.n_bytes", "left.n_removed", "left.n_spans", F.sha2("left.kept", 256).alias("kept_sha256"))
+
+
+def run_license_scan(spark: SparkSession, root: str) -> DataFrame:
+    """The licence families that every document names, and how surely."""
+    docs = _table(spark, root, "documents")
+    return find_notices(docs, train_notices(docs), ["doc_id"], "notices").select(
+        "doc_id", F.array_sort(F.array_distinct("notices.family")).alias("families"),
+        F.size("notices").cast("long").alias("n_notices"), F.array_min("notices.probability").alias("least_probability"))
