@@ -106,12 +106,13 @@ def _only(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 
 def near_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
     """``a`` and ``b``, hashes of distinct lines (column ``line``) at most ``edits`` apart."""
+    every = lines.select(F.xxhash64("line").alias("id"), "line")
     lines = lines.select("line").distinct().select(F.xxhash64("line").alias("id"), "line")
     kept = lines.select("id", F.explode(_segment_keys(F.col("line"), edits)).alias("key"))
     asked = lines.select(F.col("id").alias("other"), F.explode(_probe_keys(F.col("line"), edits)).alias("key"))
     pairs = cut(kept.join(asked, "key").where("id <> other").select("id", "other").distinct())
     named = cut(pairs.select("id").union(pairs.select("other")).distinct())
-    texts = cut(_only(lines, named, "id"))
+    texts = cut(_only(every, named, "id").distinct())
     return (pairs.join(texts.withColumnRenamed("line", "x"), "id")
             .join(texts.toDF("other", "y"), "other")
             .where(within_edits(F.col("x"), F.col("y"), edits)).select(F.col("id").alias("a"), F.col("other").alias("b")))
