@@ -104,6 +104,14 @@ def _only(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return rows.join(F.broadcast(wanted) if wanted.count() <= SENT_LINES else wanted, key)
 
 
+def _shared_pieces(a: str, b: str, edits: int, pieces: int = 8) -> Column:
+    """Whether ``b`` holds all but ``edits`` of the pieces that ``a`` is cut into; more edits than
+    that lie between them if not, and the slower check can be spared."""
+    size = F.greatest(F.lit(1), F.floor(F.length(a) / pieces).cast("int"))
+    held = [F.contains(F.col(b), F.substring(F.col(a), size * i + 1, size)).cast("int") for i in range(pieces)]
+    return (F.length(a) < pieces) | (sum(held[1:], held[0]) >= pieces - edits)
+
+
 def near_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
     """``a`` and ``b``, hashes of distinct lines (column ``line``) at most ``edits`` apart."""
     every = lines.select(F.xxhash64("line").alias("id"), "line")
@@ -115,7 +123,7 @@ def near_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
     texts = cut(_only(every, named, "id").distinct())
     return (pairs.join(texts.withColumnRenamed("line", "x"), "id")
             .join(texts.toDF("other", "y"), "other")
-            .where(within_edits(F.col("x"), F.col("y"), edits)).select(F.col("id").alias("a"), F.col("other").alias("b")))
+            .where(_shared_pieces("x", "y", edits)).where(within_edits(F.col("x"), F.col("y"), edits)).select(F.col("id").alias("a"), F.col("other").alias("b")))
 
 
 def drop_repeated_lines(docs: DataFrame, *, id: str = "doc_id", text: str = "text", edits: int = EDITS,
