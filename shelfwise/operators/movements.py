@@ -12,7 +12,7 @@ Plan
    order, so Spark evaluates them fully in parallel.
 3. Commands that pass go to the per-product fold (``stock_fold``): Spark
    hash-partitions them with the opening balances of the same products by
-   ``product_id``, sorts each partition, and a ``mapInPandas`` streams the
+   ``product_id``, sorts each partition, and a ``mapInArrow`` streams the
    sorted rows.  Products without commands never leave the JVM.
 4. MOVE_CHECKED compares the target cell's content across *all* products, so
    products are coupled through cells.  The fold first assumes every capacity
@@ -181,7 +181,7 @@ def _run_fold(rows: DataFrame, partitions: int) -> DataFrame:
                .sortWithinPartitions("product_id", "row_kind", "seq")
                .drop("_fold_key"))
     with _exact_partitions(rows.sparkSession):
-        return ordered.mapInPandas(SF.fold_partitions, SF.FOLD_OUTPUT_DDL).checkpoint()
+        return ordered.mapInArrow(SF.fold_partitions, SF.FOLD_OUTPUT_DDL).checkpoint()
 
 
 def _capacity_verdicts(checked: DataFrame, opening_fill: DataFrame,

@@ -5,7 +5,7 @@ command for the same balance, so they are a fold, not a prefix sum: with 5 in
 stock, "take 8, take 3" rejects the first and accepts the second.  Every
 command touches one product, so products fold independently.
 
-``fold_partitions`` is the body of a ``mapInPandas`` over rows that Spark has
+``fold_partitions`` is the body of a ``mapInArrow`` over rows that Spark has
 hash-partitioned by product and sorted by (product_id, row kind, seq): the
 opening balances of a product come first, then its commands in seq order.  The
 fold streams through the Arrow batches and keeps only the current product's
@@ -21,8 +21,7 @@ from __future__ import annotations
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 
-import numpy as np
-import pandas as pd
+import pyarrow as pa
 
 # Row kinds of the fold input.
 OPENING, COMMAND = 0, 1
@@ -38,7 +37,9 @@ FOLD_OUTPUT_DDL = ("rec STRING, product_id BIGINT, seq BIGINT, sub BIGINT, kind
                    "user_id BIGINT, reason STRING, placed_at TIMESTAMP_NTZ, balance_id BIGINT, "
                    "available BIGINT")
 
-_OUT_COLUMNS = [c.split()[0] for c in FOLD_OUTPUT_DDL.split(", ")]
+_ARROW = {"STRING": pa.string(), "BIGINT": pa.int64(), "TIMESTAMP_NTZ": pa.timestamp("us")}
+_OUT_SCHEMA = pa.schema([(name, _ARROW[kind]) for name, kind in
+                         (column.split() for column in FOLD_OUTPUT_DDL.split(", "))])
 
 
 class _Product:
@@ -176,12 +177,15 @@ def _emit_balances(p: _Product, out: list):
                     None))
 
 
-def fold_partitions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """mapInPandas body: fold each product's sorted rows, streaming batch by batch."""
+def fold_partitions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """mapInArrow body: fold each product's sorted rows, streaming batch by batch.
+
+    Arrow keeps BIGINT values exact beside nulls, which pandas would turn into floats.
+    """
     current: _Product | None = None
-    for pdf in batches:
+    for batch in batches:
         out: list = []
-        cols = [_values(pdf[c]) for c in FOLD_INPUT_COLUMNS]
+        cols = [batch.column(c).to_pylist() for c in FOLD_INPUT_COLUMNS]
         for (pid, row_kind, seq, kind, cell, to_cell, qty, ts, user, cap_ok, placed,
              bid) in zip(*cols):
             if current is None or current.pid != pid:
@@ -201,33 +205,7 @@ def fold_partitions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield _frame(tail)
 
 
-_INT_COLUMNS = {"product_id", "row_kind", "seq", "cell_id", "to_cell_id", "quantity", "user_id",
-                "balance_id"}
-
-
-def _values(series: pd.Series) -> list:
-    """Python values of a column, with None for nulls and ints for BIGINT columns.
-
-    Arrow hands BIGINT columns that hold nulls to pandas as float64 with NaN.
-    """
-    if series.name in _INT_COLUMNS:
-        if series.dtype.kind == "f":
-            arr = series.to_numpy()
-            mask = np.isnan(arr)
-            ints = np.where(mask, 0, arr).astype(np.int64).tolist()
-            return [None if m else v for v, m in zip(ints, mask.tolist())]
-        if series.dtype.kind in "iu":
-            return series.tolist()
-        return [None if pd.isna(v) else int(v) for v in series.tolist()]
-    if series.dtype.kind == "M":
-        return [None if pd.isna(v) else v for v in series.tolist()]
-    return [None if (v is None or v is pd.NA or (isinstance(v, float) and np.isnan(v)))
-            else v for v in series.tolist()]
-
-
-def _frame(records: list) -> pd.DataFrame:
-    df = pd.DataFrame.from_records(records, columns=_OUT_COLUMNS)
-    for c in ("product_id", "seq", "sub", "cell_id", "to_cell_id", "quantity", "user_id",
-              "balance_id", "available"):
-        df[c] = df[c].astype("Int64")
-    return df
+def _frame(records: list) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array(column, field.type) for column, field in zip(zip(*records), _OUT_SCHEMA)],
+        schema=_OUT_SCHEMA)

@@ -24,7 +24,7 @@ from shelfwise.operators.movements import apply_commands
 from shelfwise.plans.stock import commit_stock_run
 from shelfwise.session import checkpoint_dir, output_root
 from shelfwise.sources.requests import ingest_requests
-from shelfwise.sources.snapshots import commit, fingerprint, read_committed, read_manifest
+from shelfwise.sources.snapshots import commit, read_committed, read_manifest, source_fingerprint
 from shelfwise.sources.tables import scan_table
 
 _OK = ("accepted", "inserted", "registered", "updated", "deleted", "created", "ok", "found")
@@ -99,7 +99,7 @@ def process_api_requests(spark: SparkSession, root: str, folder: str) -> DataFra
 
 def run_process_api_requests(spark: SparkSession, root: str) -> DataFrame:
     """Answer every request of the log; answers and stock changes are committed."""
-    folder = f"{output_root(spark)}/service/replay-{fingerprint(root)}"
+    folder = f"{output_root(spark)}/service/replay-{source_fingerprint(spark, root)}"
     answers_folder = f"{folder}/answers"
     if read_manifest(spark, answers_folder) is None:
         commit(spark, answers_folder, {"answers": process_api_requests(spark, root, folder)})

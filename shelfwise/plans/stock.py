@@ -19,7 +19,7 @@ from shelfwise.operators.ids import assign_ids, next_id
 from shelfwise.operators.movements import StockRun, apply_commands
 from shelfwise.operators.reports import recompute_cell_fill, zone_statistics
 from shelfwise.session import checkpoint_dir, output_root
-from shelfwise.sources.snapshots import commit, fingerprint, read_committed, read_manifest
+from shelfwise.sources.snapshots import commit, read_committed, read_manifest, source_fingerprint
 from shelfwise.sources.tables import scan_table
 
 BALANCE_COLUMNS = ("cell_id", "product_id", "quantity", "placed_at")
@@ -27,12 +27,7 @@ LOG_COLUMNS = ("id", "type", "product_id", "cell_id", "to_cell_id", "quantity",
                "created_at")
 
 
-def _feed_stats(commands: DataFrame) -> tuple:
-    row = commands.agg(F.count(F.lit(1)), F.max("seq"), F.sum("seq")).first()
-    return tuple(row)
-
-
-def commit_stock_run(spark: SparkSession, folder: str, run: StockRun, inventory: DataFrame,
+def commit_stock_run(spark: SparkSession, folder: str, run: StockRun, opening: DataFrame,
                      cells: DataFrame, operations: DataFrame) -> None:
     """Write the outputs of one application as a single commit.
 
@@ -47,7 +42,7 @@ def commit_stock_run(spark: SparkSession, folder: str, run: StockRun, inventory:
     balances = run.balances.checkpoint()
     kept = balances.where(F.col("balance_id").isNotNull())
     fresh = assign_ids(balances.where(F.col("balance_id").isNull()), ["cell_id", "product_id"],
-                       next_id(inventory), id_col="balance_id")
+                       next_id(opening), id_col="balance_id")
     new_inventory = kept.unionByName(fresh).select(
         F.col("balance_id").alias("id"), "cell_id", "product_id", "quantity", "placed_at")
     new_cells = recompute_cell_fill(cells, balances, touched=run.touched_cells)
@@ -64,10 +59,8 @@ def commit_stock_run(spark: SparkSession, folder: str, run: StockRun, inventory:
     }, partition_by={"operations_new": ["op_date"]}, extra=manifest_extra)
 
 
-def _stock_folder(spark: SparkSession, job: str, root: str, commands: DataFrame,
-                  inventory: DataFrame) -> str:
-    fp = fingerprint(job, root, _feed_stats(commands), inventory.count())
-    return f"{output_root(spark)}/stock/{job}-{fp}"
+def _stock_folder(spark: SparkSession, job: str, root: str) -> str:
+    return f"{output_root(spark)}/stock/{job}-{source_fingerprint(spark, root, job)}"
 
 
 def _tables(spark: SparkSession, root: str):
@@ -82,7 +75,7 @@ def _apply_job(spark: SparkSession, root: str, job: str, kinds: tuple[str, ...]
     commands, inventory, cells, products, operations = _tables(spark, root)
     if kinds is not None:
         commands = commands.where(F.col("kind").isin(*kinds))
-    folder = _stock_folder(spark, job, root, commands, inventory)
+    folder = _stock_folder(spark, job, root)
     if read_manifest(spark, folder) is not None:
         return folder
     opening = inventory
@@ -96,7 +89,7 @@ def _apply_job(spark: SparkSession, root: str, job: str, kinds: tuple[str, ...]
         run = receipts.remove_stock(commands, opening)
     else:
         run = apply_commands(commands, opening, cells, products)
-    commit_stock_run(spark, folder, run, inventory, cells, operations)
+    commit_stock_run(spark, folder, run, opening, cells, operations)
     return folder
 
 
@@ -211,7 +204,7 @@ def run_rebuild_balances_from_log(spark: SparkSession, root: str) -> DataFrame:
 def run_recompute_cell_fill(spark: SparkSession, root: str) -> DataFrame:
     """Every cell with current_fill refreshed to the sum of its balances, committed as a version."""
     cells, inventory = scan_table(spark, root, "cells"), scan_table(spark, root, "inventory")
-    folder = f"{output_root(spark)}/cells/refresh-{fingerprint(root, cells.count(), inventory.count())}"
+    folder = f"{output_root(spark)}/cells/refresh-{source_fingerprint(spark, root)}"
     if read_manifest(spark, folder) is None:
         commit(spark, folder, {"cells": recompute_cell_fill(cells, inventory)})
     return read_committed(spark, folder, "cells")

@@ -24,7 +24,7 @@ def _where(spark: SparkSession, job: str, root: str) -> tuple[str, str]:
 def run_stream_stock_movements(spark: SparkSession, root: str) -> DataFrame:
     """Balances after streaming the whole command feed onto the inventory."""
     out, ck = _where(spark, "stock_movements", root)
-    feed = J.read_stream(spark, root, "commands", "commands.parquet")
+    feed = J.read_stream(spark, root, "commands")
     return J.run_stock_stream(spark, feed, scan_table(spark, root, "inventory"),
                               scan_table(spark, root, "cells"), scan_table(spark, root, "products"),
                               scan_table(spark, root, "operations"), out, ck)
@@ -33,19 +33,19 @@ def run_stream_stock_movements(spark: SparkSession, root: str) -> DataFrame:
 def run_stream_cell_fill(spark: SparkSession, root: str) -> DataFrame:
     """Every cell's fill and status after streaming the movement log's changes."""
     out, ck = _where(spark, "cell_fill", root)
-    log = J.read_stream(spark, root, "operations", "operations.parquet")
+    log = J.read_stream(spark, root, "operations")
     return J.run_cell_fill_stream(spark, log, scan_table(spark, root, "cells"), out, ck)
 
 
 def run_stream_request_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Typed commands decoded from the streamed request log."""
     out, ck = _where(spark, "request_ingest", root)
-    requests = J.read_stream(spark, root, "requests", "requests.parquet")
+    requests = J.read_stream(spark, root, "requests")
     return J.run_request_ingest_stream(spark, requests, out, ck)
 
 
 def run_stream_movement_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per-day, per-type movement summary maintained from the streamed log."""
     out, ck = _where(spark, "movement_summary", root)
-    log = J.read_stream(spark, root, "operations", "operations.parquet")
+    log = J.read_stream(spark, root, "operations")
     return J.run_movement_summary_stream(spark, log, out, ck)

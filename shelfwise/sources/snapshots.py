@@ -36,6 +36,18 @@ def fingerprint(*parts: object) -> str:
     return hashlib.sha1(json.dumps([str(p) for p in parts]).encode()).hexdigest()[:16]
 
 
+def source_fingerprint(spark: SparkSession, root: str, *parts: object) -> str:
+    """Fingerprint of ``parts`` and of the tables under ``root`` as they are now.
+
+    Path, size and modification time of every Parquet file count, so a job whose tables changed
+    in any way does not take an earlier result for its own.  File contents are not read.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", "*.parquet").load(root)
+             .select(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)").alias("h")))
+    return fingerprint(root, *parts, *files.agg(F.count("*"), F.sum("h")).first())
+
+
 def committed(spark: SparkSession, folder: str) -> bool:
     return read_manifest(spark, folder) is not None
 

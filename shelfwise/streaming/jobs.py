@@ -17,6 +17,7 @@ from pyspark.sql.utils import AnalysisException
 from shelfwise.operators.movements import apply_commands, distinct_commands
 from shelfwise.operators.reports import fill_status
 from shelfwise.schema import TABLE_SCHEMAS
+from shelfwise.sources.tables import table_path
 from shelfwise.sources.requests import ingest_requests
 from shelfwise.sources.snapshots import commit, read_manifest
 
@@ -31,16 +32,15 @@ def utc_instant(wall_clock_utc):
     return F.to_timestamp(text, "yyyy-MM-dd HH:mm:ss.SSSSSSX")
 
 
-def read_stream(spark: SparkSession, folder: str, table: str, file_name: str | None = None,
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of ``table`` (read with its declared schema) from ``folder``.
+def read_stream(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """Stream one table of the folder ``root``, kept as a single Parquet file or as a folder of them."""
+    return stream_files(spark, table_path(root, table), table)
 
-    With ``file_name`` only that file of the folder is read, for a table kept
-    as one file beside others.
-    """
+
+def stream_files(spark: SparkSession, folder: str, table: str,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the Parquet files of ``table`` (read with its declared schema) from ``folder``."""
     reader = spark.readStream.schema(TABLE_SCHEMAS[table])
-    if file_name:
-        reader = reader.option("pathGlobFilter", file_name)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
@@ -307,16 +307,11 @@ def current_fills(spark: SparkSession, cells: DataFrame, totals: DataFrame | Non
 
 
 def run_request_ingest_stream(spark: SparkSession, requests: DataFrame, out: str,
-                              checkpoint: str, lateness: str = "10 minutes") -> DataFrame:
+                              checkpoint: str) -> DataFrame:
     """Decode the request stream into typed commands; return all commands so far.
 
-    A watermark bounds the de-duplication state on request_id.  Spark drops a
-    row whose event time is at or below the watermark, so the delay is the
-    stated lateness plus a minute: a request exactly that late is still kept.
+    Requests have ids of their own, so none is dropped, however late it comes.
     """
-    deduped = (requests.withColumn("_event", utc_instant(F.col("received_at")))
-               .withWatermark("_event", f"{lateness} 1 minute")
-               .dropDuplicatesWithinWatermark(["request_id"]).drop("_event"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
         folder = _batch_folder(out, batch_id)
@@ -325,7 +320,7 @@ def run_request_ingest_stream(spark: SparkSession, requests: DataFrame, out: str
             commit(spark, folder, {"commands": commands, "quarantine": quarantine},
                    extra={"batch_id": batch_id})
 
-    query = (deduped.writeStream.foreachBatch(process)
+    query = (requests.writeStream.foreachBatch(process)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
     done = _read_batches(spark, out, "commands")

@@ -18,7 +18,6 @@ REPORTS = {
     "list_users": P.run_list_users,
     "list_categories": P.run_list_categories,
     "cells_with_zone": P.run_cells_with_zone,
-    "empty_cells": P.run_empty_cells,
     "cell_utilization": P.run_cell_utilization,
     "cell_labels": P.run_cell_labels,
     "product_labels": P.run_product_labels,
@@ -27,8 +26,6 @@ REPORTS = {
     "inventory_detail": P.run_inventory_detail,
     "operations_log": P.run_operations_log,
     "operations_history": P.run_operations_history,
-    "storage_map": P.run_storage_map,
-    "occupied_cells": P.run_occupied_cells,
     "product_locations": P.run_product_locations,
     "overfull_cells": P.run_overfull_cells,
     "fill_drift_report": P.run_fill_drift_report,

@@ -51,7 +51,7 @@ def _add(folder, files, upto):
 
 
 def _stream(spark, folder, name):
-    return J.read_stream(spark, folder, name, max_files_per_trigger=1)
+    return J.stream_files(spark, folder, name, max_files_per_trigger=1)
 
 
 @pytest.mark.parametrize("compact_every", [2, 16])
