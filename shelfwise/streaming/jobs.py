@@ -33,8 +33,11 @@ def utc_instant(wall_clock_utc):
 
 
 def read_stream(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """Stream one table of the folder ``root``, kept as a single Parquet file or as a folder of them."""
-    return stream_files(spark, table_path(root, table), table)
+    """Stream one table of the folder ``root``, kept as a single Parquet file or as a folder of them.
+
+    A stream takes a plain path for a folder; as a pattern, the same path may name a file too.
+    """
+    return stream_files(spark, f"{table_path(root, table)[:-1]}[t]", table)
 
 
 def stream_files(spark: SparkSession, folder: str, table: str,
