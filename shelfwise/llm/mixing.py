@@ -40,7 +40,8 @@ def source_targets(sizes: DataFrame, weights=WEIGHTS, share=SHARE, repeats=REPEA
     level = ((F.sum("source_size").over(whole) * float(share) - F.coalesce(F.sum("cap").over(before), F.lit(0.0)))
              / F.sum("weight").over(after))
     ranked = ranked.withColumn("level", level)
-    level = F.min(F.when(F.col("level") <= F.col("full_at"), F.col("level"))).over(whole)
+    # Past the first source that can hold its share the levels only fall, so the highest is right.
+    level = F.max(F.when(F.col("level") <= F.col("full_at"), F.col("level"))).over(whole)
     return ranked.withColumn("level", level).select(
         "source", "source_size",
         F.least("cap", F.coalesce(F.col("level") * F.col("weight"), F.col("cap"))).alias("target"))

@@ -18,6 +18,7 @@ def test_stages(spark, sf001):
     assert mark_passages(docs, items, ["doc_id"], "f").where("f.n_hit > 0").count() == 0
     mixed = corpus_pipeline.STAGES[-1][1](spark, docs, sf001)
     assert mixed.select("doc_id").distinct().join(docs, "doc_id", "anti").count() == 0
+    assert mixed.count() > docs.count() / 2
 
 
 def test_no_documents(spark, sf001, tmp_path):

@@ -1,10 +1,11 @@
 """URL rules, web archives and source mixing against plain Python."""
 
 import hashlib
+import random
 from collections import defaultdict
 from fractions import Fraction
 
-from shelfwise.llm.mixing import mix_sources, training_order
+from shelfwise.llm.mixing import mix_sources, source_targets, training_order
 from shelfwise.llm.url_filter import judge_urls
 from shelfwise.llm.warc import read_records, write_archives
 
@@ -91,3 +92,12 @@ def test_mix(spark):
     assert sum(r.mix.words for r in mix) == sum(taken.values())
     assert [r.mix.finish for r in mix] == sorted(r.mix.finish for r in mix)
     assert mix_sources(docs.limit(0), ["doc_id"], "m").count() == 0
+
+
+def test_targets(spark):
+    rng = random.Random(4)
+    for most in (1, 30, 100_000):
+        sizes = {f"s{i}": rng.randint(most // 3, most) for i in range(20)} | {None: 5}
+        table = spark.createDataFrame(list(sizes.items()), "source string, source_size long")
+        got, want = {r.source: r.target for r in source_targets(table).collect()}, slow_targets(sizes)
+        assert all(abs(got[s] - want[s]) < 1e-6 * most for s in sizes)
