@@ -20,31 +20,24 @@ SENT_LINES = 500_000
 """Most lines or documents listed to every executor at once; a longer list is joined by shuffle."""
 
 
-def _segment(length: Column, number: int, edits: int) -> tuple[Column, Column]:
-    """Start, from 1, and length of one of the nearly equal segments of a line."""
-    parts = edits + 1
-    short, rest = F.floor(length / parts).cast("int"), (length % parts).cast("int")
-    extra = F.greatest(F.lit(0), F.lit(number - parts) + rest)
-    return F.lit(1) + short * number + extra, short + (F.lit(number + 1 - parts) + rest > 0).cast("int")
+def _keys(lines: DataFrame, edits: int) -> DataFrame:
+    """Keys of the segments that a partner of the same length or up to ``edits`` shorter may share.
 
-
-def _segment_keys(line: Column, edits: int) -> Column:
-    length = F.length(line)
-    return F.array(*[F.xxhash64(F.lit(i), length, F.substring(line, *_segment(length, i, edits)))
-                     for i in range(edits + 1)])
-
-
-def _probe_keys(line: Column, edits: int) -> Column:
-    """Keys of all segments that a partner of the same length or up to ``edits`` shorter may share."""
-    keys = []
-    for less in range(edits + 1):
-        length = F.length(line) - less
-        for i in range(edits + 1):
-            start, size = _segment(length, i, edits)
-            # No more edits than i can lie before the segment, nor more than the rest after it.
-            for move in range(max(-i, less - (edits - i)), min(i, less + edits - i) + 1):
-                keys.append(F.xxhash64(F.lit(i), length, F.substring(line, start + move, size)))
-    return F.array(*keys)
+    One row for each place where such a segment can lie; ``own`` marks the line's own segments.
+    """
+    places = [(less, i, move) for less in range(edits + 1) for i in range(edits + 1)
+              # No more edits than i can lie before the segment, nor more than the rest after it.
+              for move in range(max(-i, less - (edits - i)), min(i, less + edits - i) + 1)]
+    place = F.explode(F.array(*[F.struct(*[F.lit(x).alias(n) for x, n in zip(p, ("less", "i", "move"))]) for p in places]))
+    # With four bytes for each character, a place is found without reading all that comes before it.
+    rows = lines.select("id", F.encode("line", "UTF-32").alias("wide")).select("id", "wide", place.alias("p"))
+    size, parts = F.expr("octet_length(wide) div 4 - p.less").cast("int"), edits + 1
+    rows = rows.select("id", "wide", "p", size.alias("size"))
+    # Segments are nearly equal: the last ones take one character more where the length has a rest.
+    start = F.expr(f"size div {parts} * p.i + greatest(0, p.i - {parts} + size % {parts})").cast("int")
+    end = F.expr(f"size div {parts} * (p.i + 1) + greatest(0, p.i + 1 - {parts} + size % {parts})").cast("int")
+    return rows.select("id", F.xxhash64("p.i", "size", F.col("wide").substr((start + F.col("p.move")) * 4 + 1, (end - start) * 4))
+                       .alias("key"), F.expr("p.less = 0 and p.move = 0").alias("own"))
 
 
 def within_edits(a: Column, b: Column, edits: int) -> Column:
@@ -104,26 +97,53 @@ def _only(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return rows.join(F.broadcast(wanted) if wanted.count() <= SENT_LINES else wanted, key)
 
 
-def _shared_pieces(a: str, b: str, edits: int, pieces: int = 8) -> Column:
-    """Whether ``b`` holds all but ``edits`` of the pieces that ``a`` is cut into; more edits than
-    that lie between them if not, and the slower check can be spared."""
-    size = F.greatest(F.lit(1), F.floor(F.length(a) / pieces).cast("int"))
-    held = [F.contains(F.col(b), F.substring(F.col(a), size * i + 1, size)).cast("int") for i in range(pieces)]
-    return (F.length(a) < pieces) | (sum(held[1:], held[0]) >= pieces - edits)
+def _letters(line: Column) -> Column:
+    """For 64 classes of characters, one bit each: whether the line has an odd number of them.
+
+    One edit takes a character away, adds one or both, so it turns at most two bits.
+    """
+    return F.aggregate(F.split(line, ""), F.lit(0).cast("long"), lambda bits, letter: bits.bitwiseXOR(
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.ascii(letter).bitwiseAND(F.lit(63)))))
+
+
+def _same_start(a: Column, b: Column) -> Column:
+    """How many characters two strings have in common at their start, up to 2 ** 21 - 1."""
+    return F.aggregate(F.array(*[F.lit(1 << n) for n in range(20, -1, -1)]), F.lit(0), lambda at, more: F.when(
+        (at + more <= F.least(F.length(a), F.length(b))) & (a.substr(at + 1, more) == b.substr(at + 1, more)),
+        at + more).otherwise(at))
+
+
+def _differing(pairs: DataFrame, a: str, b: str) -> DataFrame:
+    """``pairs`` with what two strings have in common at both ends cut off, which keeps their
+    distance; both come out reversed."""
+    for turn in (False, True):
+        cut_off = {c: F.col(c).substr(F.col("same") + 1, F.length(c)) for c in (a, b)}
+        pairs = pairs.withColumn("same", _same_start(F.col(a), F.col(b))).withColumns(
+            cut_off if turn else {c: F.reverse(rest) for c, rest in cut_off.items()}).drop("same")
+    return pairs
 
 
 def near_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
-    """``a`` and ``b``, hashes of distinct lines (column ``line``) at most ``edits`` apart."""
-    every = lines.select(F.xxhash64("line").alias("id"), "line")
-    lines = lines.select("line").distinct().select(F.xxhash64("line").alias("id"), "line")
-    kept = lines.select("id", F.explode(_segment_keys(F.col("line"), edits)).alias("key"))
-    asked = lines.select(F.col("id").alias("other"), F.explode(_probe_keys(F.col("line"), edits)).alias("key"))
-    pairs = cut(kept.join(asked, "key").where("id <> other").select("id", "other").distinct())
-    named = cut(pairs.select("id").union(pairs.select("other")).distinct())
-    texts = cut(_only(every, named, "id").distinct())
-    return (pairs.join(texts.withColumnRenamed("line", "x"), "id")
-            .join(texts.toDF("other", "y"), "other")
-            .where(_shared_pieces("x", "y", edits)).where(within_edits(F.col("x"), F.col("y"), edits)).select(F.col("id").alias("a"), F.col("other").alias("b")))
+    """``a`` and ``b``, hashes of distinct lines (column ``line``) at most ``edits`` apart.
+
+    Segments that only one line has are dropped first.  Of the lines that share one, only those
+    whose letters nearly agree become candidates, so that many variants of one line that differ in
+    whole words do not all meet.
+    """
+    lines = lines.select(F.xxhash64("line").alias("id"), "line")
+    keys = _keys(lines, edits)
+    shared = cut(keys.groupBy("key").agg(F.min("id").alias("least"), F.max("id").alias("most"))
+                 .where("least <> most").select("key"))
+    found = cut(_only(keys, shared, "key").select("id", "key", "own").distinct())
+    texts = cut(_only(lines, cut(found.select("id").distinct()), "id").distinct())
+    found = found.join(texts.select("id", F.length("line").alias("size"), _letters(F.col("line")).alias("letters")), "id")
+    pairs = (found.where("own").drop("own").join(found.drop("own").toDF("other", "key", "longer", "others"), "key")
+             .where("size < longer or size = longer and id < other")
+             .where(F.bit_count(F.col("letters").bitwiseXOR(F.col("others"))) <= 2 * edits)
+             .select("id", "other").distinct())
+    pairs = pairs.join(texts.withColumnRenamed("line", "x"), "id").join(texts.toDF("other", "y"), "other")
+    return (cut(_differing(pairs, "x", "y")).where(within_edits(F.col("x"), F.col("y"), edits))
+            .select(F.col("id").alias("a"), F.col("other").alias("b")))
 
 
 def drop_repeated_lines(docs: DataFrame, *, id: str = "doc_id", text: str = "text", edits: int = EDITS,
