@@ -1,7 +1,7 @@
 """Declared schemas of the stock tables and of operator inputs and outputs.
 
 Parquet does not keep NOT NULL or UNIQUE; those rules are checked by
-``shelfwise.operators.constraints``.  Timestamps are TIMESTAMP_NTZ holding UTC.
+``shelfwise.operators.masterdata.check_constraints``.  Timestamps are TIMESTAMP_NTZ holding UTC.
 """
 
 from __future__ import annotations
