@@ -16,6 +16,11 @@ then generated by exploding 1..k per demand and equi-joining on
 (product, index), so the work is proportional to the rows produced.  Running
 totals are computed per chunk of cell ids with a small per-product offset
 table, so a product stocked in a great many cells is spread over many tasks.
+Demands of equal size share one search, so a product in very many demands
+brings only its distinct quantities into a window.
+
+``allocate_pick_by_age`` is the same plan with the oldest balances first; its
+chunks are days.
 """
 
 from __future__ import annotations
@@ -39,20 +44,25 @@ CELLS_PER_CHUNK = 1024
 
 
 def _indexed_balances(inventory: DataFrame, products_wanted: DataFrame,
-                      cells_per_chunk: int = CELLS_PER_CHUNK) -> tuple[DataFrame, DataFrame]:
-    """Balances of the wanted products with position and running totals by cell id.
+                      cells_per_chunk: int = CELLS_PER_CHUNK,
+                      by_age: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Balances of the wanted products with position and running totals, by cell id or by age.
 
     A product stocked in very many cells must not put all its balances in one
-    task, so balances are windowed per (product, chunk of cell ids); a small
+    task, so balances are windowed per (product, chunk of cell ids or day); a small
     table with one row per (product, chunk) carries each chunk's offsets (rows
     and quantity before it, highest running total before it).
 
     Returns (balances with idx, before, reach_max; chunk table with end_max).
     """
-    inv = (inventory.select("id", "cell_id", "product_id", "quantity")
-           .join(products_wanted, "product_id", "left_semi")
-           .withColumn("chunk", F.floor(F.col("cell_id") / F.lit(cells_per_chunk))))
-    local = Window.partitionBy("product_id", "chunk").orderBy("cell_id", "id")
+    chunk, order = F.floor(F.col("cell_id") / F.lit(cells_per_chunk)), ["cell_id", "id"]
+    if by_age:
+        # Balances without a date come last, in chunks of cell ids above every day.
+        chunk = F.coalesce(F.unix_date(F.to_date("placed_at")).cast("bigint"), F.lit(1 << 40) + chunk)
+        order = [F.asc_nulls_last("placed_at"), *order]
+    inv = (inventory.select("id", "cell_id", "product_id", "quantity", "placed_at")
+           .join(products_wanted, "product_id", "left_semi").withColumn("chunk", chunk))
+    local = Window.partitionBy("product_id", "chunk").orderBy(*order)
     local_run = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     inv = (inv.withColumn("local_idx", F.row_number().over(local))
            .withColumn("local_reach", F.sum("quantity").over(local_run))
@@ -79,57 +89,67 @@ def _indexed_balances(inventory: DataFrame, products_wanted: DataFrame,
     return bal, chunks.select("product_id", "chunk", "end_max")
 
 
-def _plan(inventory: DataFrame, demands: DataFrame,
-          cells_per_chunk: int = CELLS_PER_CHUNK) -> tuple[DataFrame, DataFrame]:
+def _plan(inventory: DataFrame, demands: DataFrame, cells_per_chunk: int = CELLS_PER_CHUNK,
+          by_age: bool = False) -> tuple[DataFrame, DataFrame]:
     """(demands with stop index k or null, indexed balances of the demanded products).
 
-    First each demand finds its chunk: the first chunk whose highest running
-    total reaches the demand (an as-of window over the small chunk table).
-    Then, inside that chunk, the first balance whose running maximum reaches
-    it (an as-of window per product and chunk).
+    First each demanded quantity of a product finds its chunk: the first chunk
+    whose highest running total reaches it (an as-of window over the small
+    chunk table).  Then, inside that chunk, the first balance whose running
+    maximum reaches it (an as-of window per product and chunk).
     """
     wanted = demands.select("product_id").distinct()
-    bal, chunks = _indexed_balances(inventory, wanted, cells_per_chunk)
+    bal, chunks = _indexed_balances(inventory, wanted, cells_per_chunk, by_age)
+    asked = demands.select("product_id", F.col("demand").alias("key")).distinct()
+    none = F.lit(None).cast("bigint")
+    # Descending key: every chunk or balance that reaches the quantity is seen
+    # before it, the first among them last.
     w_chunk = (Window.partitionBy("product_id")
                .orderBy(F.col("key").desc(), F.col("is_d"), F.col("chunk").desc())
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    routed = (chunks.select("product_id", F.col("end_max").alias("key"), F.lit(0).alias("is_d"),
-                            "chunk", F.lit(None).cast("bigint").alias("seq"))
-              .unionByName(demands.select("product_id", F.col("demand").alias("key"),
-                                          F.lit(1).alias("is_d"),
-                                          F.lit(None).cast("bigint").alias("chunk"), "seq"))
-              .withColumn("target", F.last("chunk", ignorenulls=True).over(w_chunk))
-              .where(F.col("is_d") == 1).select("seq", "target"))
-    located = demands.join(routed, "seq").where(F.col("target").isNotNull())
-    # Descending key: every balance whose running maximum reaches the demand is
-    # seen before the demand, the lowest index among them last.
+    located = (chunks.select("product_id", F.col("end_max").alias("key"), F.lit(0).alias("is_d"), "chunk")
+               .unionByName(asked.select("product_id", "key", F.lit(1).alias("is_d"), none.alias("chunk")))
+               .withColumn("target", F.last("chunk", ignorenulls=True).over(w_chunk))
+               .where("is_d = 1 and target is not null"))
     w = (Window.partitionBy("product_id", "chunk")
          .orderBy(F.col("key").desc(), F.col("is_d"), F.col("idx").desc())
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     merged = (bal.select("product_id", "chunk", F.col("reach_max").alias("key"),
-                         F.lit(0).alias("is_d"), "idx", F.lit(None).cast("bigint").alias("seq"))
-              .unionByName(located.select("product_id", F.col("target").alias("chunk"),
-                                          F.col("demand").alias("key"), F.lit(1).alias("is_d"),
-                                          F.lit(None).cast("bigint").alias("idx"), "seq")))
-    stops = (merged.withColumn("k", F.last("idx", ignorenulls=True).over(w))
-             .where(F.col("is_d") == 1).select("seq", "k"))
-    return demands.join(stops, "seq", "left"), bal
+                         F.lit(0).alias("is_d"), "idx")
+              .unionByName(located.select("product_id", F.col("target").alias("chunk"), "key",
+                                          "is_d", none.alias("idx"))))
+    stops = (merged.withColumn("k", F.last("idx", ignorenulls=True).over(w)).where("is_d = 1")
+             .select("product_id", F.col("key").alias("demand"), "k"))
+    return demands.join(stops, ["product_id", "demand"], "left"), bal
 
 
-def allocate_pick(inventory: DataFrame, demands: DataFrame,
-                  cells_per_chunk: int = CELLS_PER_CHUNK) -> DataFrame:
-    """Per accepted demand, one row per visited balance: how much to take from it."""
-    planned, bal = _plan(inventory, demands, cells_per_chunk)
+def _visits(planned: DataFrame, bal: DataFrame) -> DataFrame:
+    """One row per balance that a covered demand visits, and what it takes there."""
     visits = (planned.where(F.col("k").isNotNull())
               .select("seq", "product_id", "demand",
                       F.explode(F.sequence(F.lit(1), F.col("k"))).alias("idx")))
-    rows = visits.join(bal.select("product_id", "idx", "cell_id", "quantity", "before"),
+    rows = visits.join(bal.select("product_id", "idx", "cell_id", "placed_at", "quantity", "before"),
                        ["product_id", "idx"])
     take = F.least(F.col("quantity"), F.col("demand") - F.col("before"))
-    return rows.select("seq", "product_id", "cell_id", take.cast("bigint").alias("quantity_to_take"),
+    return rows.select("seq", "product_id", "cell_id", "placed_at",
+                       take.cast("bigint").alias("quantity_to_take"),
                        F.col("quantity").alias("initial_quantity"))
 
 
+def allocate_pick(inventory: DataFrame, demands: DataFrame,
+                  cells_per_chunk: int = CELLS_PER_CHUNK) -> DataFrame:
+    """Per accepted demand, one row per visited balance: how much to take from it."""
+    return _visits(*_plan(inventory, demands, cells_per_chunk)).drop("placed_at")
+
+
+def allocate_pick_by_age(inventory: DataFrame, demands: DataFrame) -> DataFrame:
+    """As ``allocate_pick``, but the balance placed longest ago is drawn on first.
+
+    Undated balances come last; balances of one age are visited by cell id.
+    """
+    return _visits(*_plan(inventory, demands, by_age=True))
+
+
 def pick_shortfalls(inventory: DataFrame, demands: DataFrame,
                     cells_per_chunk: int = CELLS_PER_CHUNK) -> DataFrame:
     """Demands the opening stock cannot cover, with requested and available amounts."""

@@ -6,6 +6,7 @@ import pytest
 
 from shelfwise.plans import exports as X
 from shelfwise.plans import masterdata as D
+from shelfwise.plans import planning as N
 from shelfwise.plans import requests as Q
 from shelfwise.plans import streams as T
 from shelfwise.plans import reports as P
@@ -46,6 +47,9 @@ REPORTS = {
     "validate_references": S.run_validate_references,
     "allocate_pick": S.run_allocate_pick,
     "pick_shortfalls": S.run_pick_shortfalls,
+    "allocate_pick_by_age": N.run_allocate_pick_by_age,
+    "cell_capacity_forecast": N.run_cell_capacity_forecast,
+    "product_abc_classes": N.run_product_abc_classes,
     "insert_if_absent": S.run_insert_if_absent,
     "export_inventory_csv": X.run_export_inventory_csv,
     "export_operations_json": X.run_export_operations_json,
