@@ -97,6 +97,17 @@ def _only(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return rows.join(F.broadcast(wanted) if wanted.count() <= SENT_LINES else wanted, key)
 
 
+def _meet(rows: DataFrame, groups: DataFrame, keys: list[str], total: int) -> DataFrame:
+    """``rows`` with the columns of their group, without bringing a large group into one task.
+
+    ``n`` is a group's number of rows and ``total`` that of all.  Groups with more than one row in
+    ``SENT_LINES`` go to every executor; there are fewer than ``SENT_LINES`` of them.
+    """
+    large = F.broadcast(groups.where(F.col("n") * SENT_LINES > total))
+    return rows.join(large, keys).unionByName(
+        rows.join(large.select(*keys), keys, "left_anti").join(groups.where(F.col("n") * SENT_LINES <= total), keys))
+
+
 def _letters(line: Column) -> Column:
     """For 64 classes of characters, one bit each: whether the line has an odd number of them.
 
@@ -165,9 +176,8 @@ def drop_repeated_lines(docs: DataFrame, *, id: str = "doc_id", text: str = "tex
         "id", "own0", "own1", "at", F.coalesce("component", "hash").alias("hash"),
         F.when(F.col("node").isNull(), F.col("check")).otherwise(0).alias("check"))
     place = F.struct(F.col("id").isNull().alias("late"), "id", "own0", "own1", "at")
-    many = (found.groupBy("hash", "check").agg(F.min(place).alias("first"), F.count("*").alias("n"))
-            .where("n > 1").drop("n"))
-    gone = (found.join(many, ["hash", "check"]).where(~place.eqNullSafe(F.col("first")))
+    many = cut(found.groupBy("hash", "check").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1"))
+    gone = (_meet(found, many, ["hash", "check"], found.count()).where(~place.eqNullSafe(F.col("first")))
             .groupBy("own0", "own1").agg(F.collect_set("at").alias("gone")))
     gone = cut(gone)
     gone = F.broadcast(gone) if gone.count() <= SENT_LINES else gone

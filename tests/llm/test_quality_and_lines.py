@@ -4,6 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from shelfwise.llm import lines
 from shelfwise.llm.lines import drop_repeated_lines, near_lines, within_edits
 from shelfwise.llm.quality import score_quality, train_quality
 from tests.llm.test_near_duplicates import least_reachable
@@ -78,3 +79,11 @@ def test_quality_odd_rows(spark):
         assert len(rows) == 4 and all(0 <= r.s <= 1 for r in rows)
         assert rows[0].s == rows[1].s
     assert score_quality(docs.limit(0), 0.5, ["doc_id"], "s").count() == 0
+
+
+def test_frequent_and_rare_lines_meet_their_groups_alike(spark, monkeypatch):
+    monkeypatch.setattr(lines, "SENT_LINES", 3)  # groups over a third of all rows are sent, others shuffled
+    rows = spark.createDataFrame([(i, k) for i, k in enumerate("aaaaaabbcd")], "at int, k string")
+    groups = rows.groupBy("k").agg(F.min("at").alias("first"), F.count("*").alias("n")).where("n > 1")
+    got = {(r.at, r.first) for r in lines._meet(rows, groups, ["k"], 10).collect()}
+    assert got == {(i, 0) for i in range(6)} | {(6, 6), (7, 6)}
