@@ -1,8 +1,9 @@
-"""Licence notices in documents, found by a paragraph classifier and confirmed against templates.
+"""Licence notices in documents, found by a paragraph classifier and told apart by templates.
 
 A logistic regression over hashed words and word pairs gives every paragraph (a line) a probability
-for each licence family and for being none.  What it takes for a notice counts only if the
-paragraph shares enough word pairs with a template of that family.
+for each licence family, for a notice of another licence and for being ordinary text.  A notice is of
+the families whose templates it shares enough word pairs with, and of the family ``unknown`` if there
+is none.
 """
 
 from __future__ import annotations
@@ -19,23 +20,64 @@ from shelfwise.llm.batches import annotate, utf8_buffer
 
 # Usual wordings of licence notices, by family.
 TEMPLATES = {
+    "All rights reserved": ["All rights reserved.", "Alle Rechte vorbehalten.", "Tous droits réservés.",
+                            "Todos los derechos reservados.", "Tutti i diritti riservati."],
     "Apache": ["Licensed under the Apache License, Version 2.0.",
                "You may not use this file except in compliance with the License.",
-               "This project is available under the terms of the Apache License 2.0."],
+               "This project is available under the terms of the Apache License 2.0.", "SPDX-License-Identifier: Apache"],
     "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted.",
-            "Use of this source code is governed by a BSD-style license.", "Released under the BSD 3-Clause License."],
+            "Use of this source code is governed by a BSD-style license.", "Released under the BSD 3-Clause License.",
+            "SPDX-License-Identifier: BSD"],
+    "Boost": ["Distributed under the Boost Software License, Version 1.0.", "SPDX-License-Identifier: BSL"],
     "CC": ["Licensed under CC BY-NC 4.0.", "Licensed under CC BY-SA 4.0.",
-           "This work is licensed under a Creative Commons Attribution 4.0 International License."],
+           "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+           "To the extent possible under law, the author has waived all copyright and related rights to this work.",
+           "SPDX-License-Identifier: CC"],
+    "EPL": ["This program is made available under the terms of the Eclipse Public License 2.0.",
+            "SPDX-License-Identifier: EPL"],
     "GPL": ["This work is licensed under the GNU General Public License, version 3.",
             "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-            "General Public License.", "Released under the GNU Lesser General Public License."],
+            "General Public License.", "Released under the GNU Lesser General Public License.",
+            "Released under the GNU Affero General Public License.", "Licensed under the GPL.", "Licensed under the LGPL.",
+            "Licensed under the AGPL.", "Licensed under the GPLv3.", "SPDX-License-Identifier: GPL",
+            "SPDX-License-Identifier: LGPL", "SPDX-License-Identifier: AGPL"],
+    "ISC": ["Released under the ISC License.", "Permission to use, copy, modify, and/or distribute this software for any "
+            "purpose with or without fee is hereby granted.", "SPDX-License-Identifier: ISC"],
     "MIT": ["Released under the MIT License.", "This software is distributed under the terms of the MIT License.",
-            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software."],
+            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software.",
+            "SPDX-License-Identifier: MIT"],
+    "MPL": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+            "Mozilla Public License, version 2.0.", "Licensed under the MPL 2.0.", "SPDX-License-Identifier: MPL"],
+    "Unlicense": ["This is free and unencumbered software released into the public domain.",
+                  "Released under the Unlicense.", "SPDX-License-Identifier: Unlicense"],
 }
+# What notices of any licence say; the braces stand for its name or its owner's.
+ANY_LICENCE = [
+    "Licensed under the {} License, Version 1.0.", "This work is licensed under the {} Public License, version 2.",
+    "This work is licensed under a {} International License.", "Released under the {} Licence.", "Licensed under {}.",
+    "This program is made available under the terms of the {} License.", "Distributed under the {} Software License.",
+    "This project is available under the terms of the {} license.", "SPDX-License-Identifier: {}",
+    "This software is distributed under the terms of the {} License.", "Copyright (c) 2020 {}", "Copyright 2019 {}", "© 2021 {}",
+    "Use of this source code is governed by a {} license that can be found in the LICENSE file.",
+    "Use of this software is subject to the terms of the {} license agreement.", "See the LICENSE file for the terms of use.",
+    "The software is provided as is, without warranty of any kind.", "Veröffentlicht unter der {} Lizenz.",
+    "Publié sous la licence {}.", "Publicado bajo la licencia {}."]
+# Ordinary sentences with words that notices use too.
+NO_NOTICE = [
+    "The license of the driver was in the car.", "Under the terms of this agreement.", "The bar lost its licence to sell beer.",
+    "She was granted a fishing license in May.", "He is a licensed plumber and works under pressure.",
+    "All people have the same rights.", "They had all rights to complain.", "We reserved a table for all of them.", "The court heard a case about copyright.",
+    "They asked for permission to use the hall.", "The new version was released in spring.", "The public library is free.",
+    "The warranty of the car ended last year.", "You may use this road.", "A copy of the letter is in the file.",
+    "The police took his driving licence away.", "Teachers need a license from the state.",
+    "Her driving license expired last year."]
 FAMILIES = [*TEMPLATES, "unknown"]
+TERMS = re.compile(r"licen[cs]|lizenz|copyright|copyleft|©|\(c\)|public domain|redistribut|warrant[yi]|permission|rights? reserved"
+                   r"|rechte vorbehalten|droits réservés|derechos reservados|diritti riservati", re.I)
+"""Words of which every notice has one; a paragraph with one may be a notice and teaches no ordinary text."""
 SLOTS = 1 << 14
 TRAIN_DOCS = 500
-"""Documents whose paragraphs teach the model what is no notice; all documents are scanned."""
+"""Documents whose paragraphs teach the model what ordinary text is; all documents are scanned."""
 COPIES, STEPS = 60, 150
 SURE, ALIKE = 0.5, 0.5
 
@@ -71,13 +113,15 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
 
 @dataclass
 class NoticeModel:
+    """One row of weights for each of ``FAMILIES``, and the last one for ordinary text."""
+
     weights: np.ndarray
     bias: np.ndarray
     heat: float = 1.0
 
     def logits(self, slots: np.ndarray, lines: np.ndarray, count: int) -> np.ndarray:
         size = np.sqrt(np.maximum(np.bincount(lines, minlength=count), 1))
-        return np.stack([np.bincount(lines, self.weights[slots, k], count) / size for k in range(len(FAMILIES))], 1) + self.bias
+        return np.stack([np.bincount(lines, self.weights[k][slots], count) / size for k in range(len(self.bias))], 1) + self.bias
 
     def probabilities(self, slots: np.ndarray, lines: np.ndarray, count: int) -> np.ndarray:
         return _softmax(self.logits(slots, lines, count) / self.heat)
@@ -89,48 +133,53 @@ def _softmax(x: np.ndarray) -> np.ndarray:
 
 
 def _pairs(text: str) -> set[tuple[str, str]]:
-    words = re.findall(r"\w+", text.lower())
+    """Neighbouring words, without numbers, as these are versions and years."""
+    words = re.findall(r"[^\W\d_]+", text.lower())
     return set(zip(words, words[1:]))
 
 
-_TEMPLATE_PAIRS = {family: [_pairs(t) for t in texts] for family, texts in TEMPLATES.items()}
+_ANY_PAIRS = set().union(*[_pairs(t.format("0")) for t in ANY_LICENCE])
+_TEMPLATE_PAIRS = {family: [_pairs(t) - _ANY_PAIRS for t in texts] for family, texts in TEMPLATES.items()}
 
 
 def similarity(text: str, family: str) -> float:
-    """The largest share of a template's word pairs that the text has."""
-    own = _pairs(text)
+    """The largest share of a template's word pairs that the text has; pairs that notices of any
+    licence use do not count."""
+    # Each licence that a line of identifiers joins by "or" or "and" is named like the first one.
+    own = _pairs(re.sub(r"(?i)[\s()]+(or|and)[\s()]+", " identifier ", text) if "spdx-" in text.lower() else text)
     return max(len(own & t) / len(t) for t in _TEMPLATE_PAIRS[family])
 
 
 def train_notices(docs: DataFrame, text: str = "text", most: int = TRAIN_DOCS, seed: int = 8) -> NoticeModel:
-    """A model from varied templates, and from paragraphs of up to ``most`` documents as the unknown
-    class; a fifth is held back to calibrate the probabilities."""
+    """A model from varied templates, and from paragraphs of up to ``most`` documents as ordinary
+    text; a fifth is held back to calibrate the probabilities."""
     rng = np.random.default_rng(seed)
     texts, truth = [], []
-    for number, family in enumerate(TEMPLATES):
-        for template in TEMPLATES[family]:
-            words = template.split()
+    for number, templates in enumerate([*TEMPLATES.values(), ANY_LICENCE, NO_NOTICE]):
+        for template in templates:
             for _ in range(COPIES):
-                texts.append(" ".join(w for w in words if rng.random() > 0.12))
+                name = "".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), 6))
+                texts.append(" ".join(w for w in template.format(name).split() if rng.random() > 0.12))
                 truth.append(number)
     picked = docs.select(F.col(text).cast("string").alias("t")).where("t is not null").orderBy(F.xxhash64("t"), "t").limit(most)
     for row in picked.select(F.explode(F.split("t", "\n")).alias("t")).toLocalIterator():
-        if all(similarity(row.t, f) < ALIKE for f in TEMPLATES):
+        if not TERMS.search(row.t):
             texts.append(row.t)
-            truth.append(len(TEMPLATES))
-    texts += ["", "The license of the driver was in the car.", "Under the terms of this agreement."]
-    truth += [len(TEMPLATES)] * 3
+            truth.append(len(FAMILIES))
+    texts.append("")
+    truth.append(len(FAMILIES))
     order = rng.permutation(len(texts))
     texts, truth = [texts[i].replace("\n", " ") for i in order], np.array(truth)[order]
     slots, lines, *_ = _features(pa.array(texts, pa.large_string()))
     learn = np.arange(len(texts)) % 5 > 0
-    weight = learn / np.bincount(truth, minlength=len(FAMILIES))[truth]
-    model = NoticeModel(np.zeros((SLOTS, len(FAMILIES))), np.zeros(len(FAMILIES)))
-    size, target = np.sqrt(np.maximum(np.bincount(lines, minlength=len(texts)), 1)), np.eye(len(FAMILIES))[truth]
+    kinds = len(FAMILIES) + 1
+    weight = learn / np.bincount(truth, minlength=kinds)[truth]
+    model = NoticeModel(np.zeros((kinds, SLOTS)), np.zeros(kinds))
+    size, target = np.sqrt(np.maximum(np.bincount(lines, minlength=len(texts)), 1)), np.eye(kinds)[truth]
     for _ in range(STEPS):
         miss = (_softmax(model.logits(slots, lines, len(texts))) - target) * weight[:, None]
-        each = (miss / size[:, None])[lines]
-        slope = np.stack([np.bincount(slots, each[:, k], SLOTS) for k in range(len(FAMILIES))], 1)
+        each = np.ascontiguousarray((miss / size[:, None]).T)
+        slope = np.stack([np.bincount(slots, each[k][lines], SLOTS) for k in range(kinds)])
         model.weights -= 3 * slope + 1e-4 * model.weights
         model.bias -= miss.sum(0)
     held = model.logits(slots, lines, len(texts))[~learn]
@@ -142,8 +191,9 @@ def train_notices(docs: DataFrame, text: str = "text", most: int = TRAIN_DOCS, s
 def find_notices(docs: DataFrame, model: NoticeModel, keep: list[str], name: str, text: str = "text") -> DataFrame:
     """``keep`` columns plus ``name``, the licence notices of every document in order.
 
-    Each has its ``family``, ``line`` (from 0), ``probability`` and ``similarity`` to a template.
-    Null and empty texts have none.
+    Each has its ``family``, ``line`` (from 0), ``probability`` of being a notice and ``similarity``
+    to a template of the family, 0 for ``unknown``.  A line that names several families has one for
+    each.  Null and empty texts have none.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -152,12 +202,13 @@ def find_notices(docs: DataFrame, model: NoticeModel, keep: list[str], name: str
         chance = shared.value.probabilities(slots, lines, len(begin))
         out: list[list[dict]] = [[] for _ in range(len(texts))]
         first = np.searchsorted(row, np.arange(len(texts)))
-        for i in np.flatnonzero(chance[:, :-1].max(1) >= SURE):
-            kind = int(chance[i, :-1].argmax())
-            alike = similarity(raw[begin[i]:end[i]].tobytes().decode(), FAMILIES[kind])
-            if alike >= ALIKE:
-                out[row[i]].append({"family": FAMILIES[kind], "line": int(i - first[row[i]]),
-                                    "probability": float(chance[i, kind]), "similarity": alike})
+        for i in np.flatnonzero(chance[:, -1] <= 1 - SURE):
+            line = raw[begin[i]:end[i]].tobytes().decode()
+            alike = {family: share for family in TEMPLATES if (share := similarity(line, family)) >= ALIKE}
+            if not alike and TERMS.search(line):
+                alike = {"unknown": 0.0}
+            out[row[i]] += [{"family": family, "line": int(i - first[row[i]]), "probability": float(1 - chance[i, -1]),
+                             "similarity": share} for family, share in alike.items()]
         return out
 
     return annotate(docs, text, keep, name, FOUND, find)

@@ -4,6 +4,11 @@ from shelfwise.llm.licenses import find_notices, train_notices
 
 NOTICES = {"Released under the MIT License.": "MIT", "licensed under the Apache License, version 2.0": "Apache",
            "This work is licensed under the GNU General Public License, version 3.": "GPL", "Licensed under CC BY-NC 4.0.": "CC"}
+OTHERS = {"All rights reserved.": ["All rights reserved"], "SPDX-License-Identifier: MPL-2.0": ["MPL"],
+          "SPDX-License-Identifier: (MIT OR Apache-2.0)": ["Apache", "MIT"], "Released under the ISC License": ["ISC"],
+          "This is free and unencumbered software released into the public domain.": ["Unlicense"],
+          "This work is licensed under the Northern Data License, version 2.": ["unknown"],
+          "SPDX-License-Identifier: Northern-1.0": ["unknown"], "The minister said the licence fee would rise next year.": []}
 
 
 def test_planted_notices(spark, sf001):
@@ -19,5 +24,12 @@ def test_planted_notices(spark, sf001):
     assert got[9] == got[10] == (15, list(zip(NOTICES.values(), range(4))))
     assert find_notices(made.limit(0), train_notices(made.limit(0)), ["doc_id"], "n").count() == 0
     found = {r.doc_id for r in find_notices(docs, model, ["doc_id"], "n").where("size(n) > 0").collect()}
-    named = {r.doc_id for r in docs.where("text rlike '(?i)licensed under|MIT License'").select("doc_id").collect()}
+    named = {r.doc_id for r in docs.where("text rlike '(?i)licensed under|MIT License|All rights reserved'").select("doc_id").collect()}
     assert found == named
+
+
+def test_notices_of_all_families(spark, tiny):
+    model = train_notices(spark.read.parquet(f"{tiny}/documents.parquet"))
+    made = spark.createDataFrame([(i, f"Some first line\n{notice}") for i, notice in enumerate(OTHERS)], "doc_id long, text string")
+    got = {r.doc_id: [n.family for n in r.n] for r in find_notices(made, model, ["doc_id"], "n").collect()}
+    assert [got[i] for i in range(len(OTHERS))] == list(OTHERS.values())
