@@ -14,8 +14,6 @@ from pyspark.sql import Column, DataFrame, functions as F
 from shelfwise.llm.graph import components, cut
 
 EDITS = 2
-MIN_CHARS = 20
-"""Shorter lines are headings, brackets and the like; they always stay."""
 SENT_LINES = 500_000
 """Most lines or documents listed to every executor at once; a longer list is joined by shuffle."""
 
@@ -32,7 +30,8 @@ def _keys(lines: DataFrame, edits: int) -> DataFrame:
     # With four bytes for each character, a place is found without reading all that comes before it.
     rows = lines.select("id", F.encode("line", "UTF-32").alias("wide")).select("id", "wide", place.alias("p"))
     size, parts = F.expr("octet_length(wide) div 4 - p.less").cast("int"), edits + 1
-    rows = rows.select("id", "wide", "p", size.alias("size"))
+    # No line is indexed that has fewer characters than segments.
+    rows = rows.select("id", "wide", "p", size.alias("size")).where(F.col("size") >= parts)
     # Segments are nearly equal: the last ones take one character more where the length has a rest.
     start = F.expr(f"size div {parts} * p.i + greatest(0, p.i - {parts} + size % {parts})").cast("int")
     end = F.expr(f"size div {parts} * (p.i + 1) + greatest(0, p.i + 1 - {parts} + size % {parts})").cast("int")
@@ -86,10 +85,11 @@ def _once(value: Column, use) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def _lines(docs: DataFrame, text: str, min_chars: int, *columns: Column) -> DataFrame:
+def _lines(docs: DataFrame, text: str, *columns: Column) -> DataFrame:
+    """The lines of all texts, without blank ones."""
     rows = docs.select(*columns, F.col(f"`{text}`").alias("body"))
     return rows.select(*rows.columns[:-1], F.posexplode_outer(F.split("body", "\n")).alias("at", "line")).where(
-        F.length("line") >= min_chars)
+        F.col("line").rlike(r"(?U)\S"))
 
 
 def _only(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
@@ -137,6 +137,7 @@ def _differing(pairs: DataFrame, a: str, b: str) -> DataFrame:
 def near_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
     """``a`` and ``b``, hashes of distinct lines (column ``line``) at most ``edits`` apart.
 
+    Lines of up to ``edits`` characters have no pairs: they could be turned into any other.
     Segments that only one line has are dropped first.  Of the lines that share one, only those
     whose letters nearly agree become candidates, so that many variants of one line that differ in
     whole words do not all meet.
@@ -158,19 +159,19 @@ def near_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
 
 
 def drop_repeated_lines(docs: DataFrame, *, id: str = "doc_id", text: str = "text", edits: int = EDITS,
-                        min_chars: int = MIN_CHARS, name: str = "lines") -> DataFrame:
+                        name: str = "lines") -> DataFrame:
     """``docs`` with each line kept only where it occurs first, by id and place in the text.
 
     ``name`` is a new struct column with the number of lines ``all`` and ``removed``.  Lines that
-    can be reached from each other over steps of at most ``edits`` edits count as one.  Lines under
-    ``min_chars`` characters stay.  A null text stays null, a text that loses all its lines becomes
+    can be reached from each other over steps of at most ``edits`` edits count as one.  Lines of
+    up to ``edits`` characters are compared exactly, and blank lines stay.  A null text stays null, a text that loses all its lines becomes
     empty, and no document is dropped.  Null ids come last; rows that are equal in id and text are
     the same document and keep the same lines.
     """
     own = [F.xxhash64(F.lit(n), f"`{id}`", f"`{text}`").alias(f"own{n}") for n in range(2)]
-    found = cut(_lines(docs, text, min_chars, F.col(f"`{id}`").alias("id"), *own).select(
+    found = cut(_lines(docs, text, F.col(f"`{id}`").alias("id"), *own).select(
         "id", "own0", "own1", "at", F.xxhash64("line").alias("hash"), F.xxhash64(F.lit(1), "line").alias("check")))
-    near = cut(components(near_lines(_lines(docs, text, min_chars), edits)))
+    near = cut(components(near_lines(_lines(docs, text), edits)))
     near = F.broadcast(near) if near.count() <= SENT_LINES else near
     found = found.join(near, F.col("hash") == F.col("node"), "left").select(
         "id", "own0", "own1", "at", F.coalesce("component", "hash").alias("hash"),

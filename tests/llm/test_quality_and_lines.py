@@ -39,28 +39,34 @@ def test_edit_distance(spark):
 def test_lines(spark):
     rng = random.Random(9)
     lines = ["".join(rng.choice("abcdé ") for _ in range(rng.randint(20, 40))) for _ in range(60)]
-    lines += [changed(rng, rng.choice(lines[:40]), rng.randint(1, 4)) for _ in range(120)] + ["short", "", "short"]
+    lines += [changed(rng, rng.choice(lines[:40]), rng.randint(1, 4)) for _ in range(120)] + ["short", "shirts", "", " ", "}", "{", "ab", "你好，世界。"]
     docs = [(i, "\n".join(rng.choice(lines) for _ in range(rng.randint(0, 8)))) for i in range(80)]
     docs += [(100, None), (101, ""), (102, docs[0][1]), (102, docs[0][1]), (None, docs[1][1]), (103, "x" * 50_000)]
-    long = sorted({x for _, t in docs for x in (t or "").split("\n") if len(x) >= 20})
-    links = [(a, b) for a in long for b in long if a < b and abs(len(a) - len(b)) <= 2 and edits(a, b) <= 2]
+    full = sorted({x for _, t in docs for x in (t or "").split("\n") if x.strip()})
+    links = [(a, b) for a in full for b in full if a < b and min(len(a), len(b)) > 2 and abs(len(a) - len(b)) <= 2 and edits(a, b) <= 2]
     frame = spark.createDataFrame([(i, t, 1) for i, t in docs], "doc_id long, text string, at int")
-    pairs = near_lines(spark.createDataFrame([(x,) for x in long], "line string")).distinct()
+    pairs = near_lines(spark.createDataFrame([(x,) for x in full], "line string")).distinct()
     assert pairs.selectExpr("least(a, b)", "greatest(a, b)").distinct().count() == len(links)
-    group = least_reachable(long, links)
+    group = least_reachable(full, links)
     seen, want = set(), []
     for i, t in sorted(set(docs), key=lambda d: (d[0] is None, d[0] or 0)):
         kept = []
         for line in (t or "").split("\n"):
-            if len(line) < 20 or group[line] not in seen:
+            if not line.strip() or group[line] not in seen:
                 kept.append(line)
-                seen.update([group[line]] if len(line) >= 20 else [])
+                seen.update([group[line]] if line.strip() else [])
         want += [(i, t if t is None else "\n".join(kept))] * docs.count((i, t))
     got = [(r.doc_id, r.text) for r in drop_repeated_lines(frame).collect()]
     assert sorted(got, key=str) == sorted(want, key=str)
     assert drop_repeated_lines(frame.limit(0)).count() == 0
 
 
+def test_short_lines_are_compared_too(spark):
+    docs = spark.createDataFrame([(1, "你好，世界。\n}\n\nab"), (2, "你好，世界。\n{\n\n}"), (3, "ab\nshort\nshorts")], "doc_id long, text string")
+    got = {r.doc_id: (r.text, r.lines.removed) for r in drop_repeated_lines(docs).collect()}
+    assert got == {1: ("你好，世界。\n}\n\nab", 0), 2: ("{\n", 2), 3: ("short", 2)}
+
+
 def test_quality_on_unseen_documents(spark, sf001):
     docs, labels = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "labels"))
     unseen = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
