@@ -142,7 +142,10 @@ def _sort_by_anchor(size: int):
                 zip(*made), (pa.int64(), pa.int64(), pa.list_(pa.int64())))], names=["anchor", "whole", "spans"])
 
     def run(batches):
-        """Rows come sorted by anchor; whole groups are sorted together, several at a time."""
+        """Rows come sorted by anchor and stretch; whole groups are sorted together, several at a time.
+
+        Of equal stretches, which documents given several times bring, one is enough.
+        """
         rows, group, held = [], [], 0
         for batch in batches:
             for row in zip(*(c.to_pylist() for c in batch.columns)):
@@ -152,7 +155,8 @@ def _sort_by_anchor(size: int):
                         yield from settle(rows)
                         rows, held = [], 0
                     rows, held, group = rows + group if len(group) > 1 else rows, held + more * (len(group) > 1), []
-                group.append(row)
+                if not group or row[1] != group[-1][1]:
+                    group.append(row)
         if rows and held + sum(len(r[2]) + 1 for r in group) > SORT_BYTES:
             yield from settle(rows)
             rows = []
@@ -220,7 +224,7 @@ def remove_repeats(docs: DataFrame, keep: list[str], name: str, text: str = "tex
                  "data", (F.col("w.start") + 1).cast("int"), (F.col("w.many") + size - 1).cast("int")).alias("text")))
     found = cut(found)
     sorted_ = (found.where(F.col("kinds") <= CROWD).select("anchor", "whole", "text").repartition("anchor")
-               .sortWithinPartitions("anchor").mapInArrow(_sort_by_anchor(size), "anchor long, whole long, spans array<long>")
+               .sortWithinPartitions("anchor", "whole").mapInArrow(_sort_by_anchor(size), "anchor long, whole long, spans array<long>")
                .select("anchor", "whole", F.explode(F.expr(
                    "transform(sequence(0, size(spans) - 2, 2), i -> struct(spans[i] as a, spans[i + 1] as b))")).alias("s"))
                .select("anchor", "whole", "s.a", "s.b"))

@@ -4,8 +4,9 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
-from shelfwise.llm.suffixes import remove_repeats, suffix_order
+from shelfwise.llm.suffixes import _sort_by_anchor, remove_repeats, suffix_order
 
 
 def test_suffix_order():
@@ -44,3 +45,11 @@ def test_same_as_counting_all_strings(spark, monkeypatch):
         got = sorted((r.doc_id, r.r.n_bytes, r.r.n_removed, r.r.n_spans, bytes(r.r.kept)) for r in rows)
         assert got == want
     assert remove_repeats(docs.limit(0), ["doc_id"], "r").count() == 0
+
+
+def test_equal_stretches_are_sorted_once():
+    shared = bytes(range(50))
+    rows = [(1, 10, b"x" + shared)] * 5 + [(1, 11, b"y" + shared)]
+    batch = pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["anchor", "whole", "text"])
+    made = [r for b in _sort_by_anchor(40)([batch]) for r in b.to_pylist()]
+    assert made == [{"anchor": 1, "whole": w, "spans": [1, 12]} for w in (10, 11)]
