@@ -36,6 +36,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.operators import stock_fold as SF
+from shelfwise.operators.timeline import at_moment, lifetime
 from shelfwise.session import checkpoint_dir
 
 logger = logging.getLogger(__name__)
@@ -101,19 +102,24 @@ def static_reason() -> Column:
 def judge_static(cmds: DataFrame, cells: DataFrame, products: DataFrame) -> DataFrame:
     """Commands with ``static_reason`` and the target cell's capacity.
 
+    Where ``cells`` and ``products`` have lifetimes (``since``, ``until``), a command finds those that
+    exist at its moment.
+
     Three left joins; adaptive execution broadcasts a side whose measured size
     is small and splits skewed partitions (a hot product) otherwise.
     """
-    src = cells.select(F.col("id").alias("_cell_key"), F.lit(True).alias("_cell_ok"))
+    src = cells.select(F.col("id").alias("_cell_key"), F.lit(True).alias("_cell_ok"), *lifetime(cells, "_cell_"))
     tgt = cells.select(F.col("id").alias("_target_key"), F.lit(True).alias("_target_ok"),
-                       F.col("capacity").alias("target_capacity"))
-    prd = products.select(F.col("id").alias("_product_key"), F.lit(True).alias("_product_ok"))
+                       F.col("capacity").alias("target_capacity"), *lifetime(cells, "_target_"))
+    prd = products.select(F.col("id").alias("_product_key"), F.lit(True).alias("_product_ok"),
+                          *lifetime(products, "_product_"))
     # Cell and product ids are unique, so each probe finds at most one row and
     # the dimensions are joined as they are, without a de-duplicating shuffle.
+    seq = F.col("seq")
     joined = (cmds
-              .join(src, F.col("cell_id") == F.col("_cell_key"), "left")
-              .join(tgt, F.col("to_cell_id") == F.col("_target_key"), "left")
-              .join(prd, F.col("product_id") == F.col("_product_key"), "left"))
+              .join(src, (F.col("cell_id") == F.col("_cell_key")) & at_moment(cells, seq, "_cell_"), "left")
+              .join(tgt, (F.col("to_cell_id") == F.col("_target_key")) & at_moment(cells, seq, "_target_"), "left")
+              .join(prd, (F.col("product_id") == F.col("_product_key")) & at_moment(products, seq, "_product_"), "left"))
     return joined.select(*COMMAND_COLUMNS, "target_capacity",
                          static_reason().alias("static_reason"))
 
@@ -127,6 +133,7 @@ class StockRun:
     log: DataFrame  # seq, sub, type, product_id, cell_id, to_cell_id, quantity, user_id, ts
     touched_cells: DataFrame  # cell_id of every cell an accepted command changed
     rounds: int
+    changes: DataFrame | None = None  # seq, kind, product_id, cell_id, quantity (signed)
 
 
 def _fold_input(commands: DataFrame, opening: DataFrame) -> DataFrame:
@@ -330,4 +337,5 @@ def apply_commands(commands: DataFrame, opening: DataFrame, cells: DataFrame,
         log.where(F.col("to_cell_id").isNotNull()).select(F.col("to_cell_id").alias("cell_id")))
         .distinct())
     return StockRun(balances=balances, verdicts=verdicts, log=log, touched_cells=touched,
-                    rounds=rounds)
+                    rounds=rounds, changes=folded.where(F.col("rec") == SF.DELTA).select(
+                        "seq", "kind", "product_id", "cell_id", "quantity"))

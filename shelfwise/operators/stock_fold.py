@@ -88,9 +88,8 @@ def _apply(p: _Product, seq, kind, cell, to_cell, qty, ts, user, cap_ok, out: li
         out.append((LOG, p.pid, seq, sub, typ, c, t, q, ts, user, None, None, None, None))
 
     def delta(c, d):
-        if d:
-            out.append((DELTA, p.pid, seq, 0, None, c, None, d, None, None, None, None, None,
-                        None))
+        # Changes by zero count too: a shipment drops an empty balance that it passes.
+        out.append((DELTA, p.pid, seq, 0, kind, c, None, d, None, None, None, None, None, None))
 
     if kind == "PUT":
         p.credit(cell, qty, ts)

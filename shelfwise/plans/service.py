@@ -1,106 +1,33 @@
-"""Replay of the whole API request log, as the service would answer it.
-
-Every request is authorised by its route's gate and actor.  Allowed requests
-go to the job family of their route -- stock movements through the command
-engine, creates/updates/deletes through the master-data jobs, single-record
-reads through the lookup, history searches through the counter -- and every
-request gets one answer row: its verdict, the outcome of its work, the reason
-for a refusal and the status code the service would send.
-
-Each family is decided over the starting tables in request order; changes of
-one family (say, a deleted cell) are not seen by another family in the same
-replay.
-"""
+"""Replay of the whole API request log, as the service would answer it."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.operators import masterdata as M
-from shelfwise.operators.access import LOOKUP_ENTITIES, authorize_requests, lookup_by_key
-from shelfwise.operators.history import answer_history_requests
-from shelfwise.operators.movements import apply_commands
+from shelfwise.operators.service import replay_service
 from shelfwise.plans.stock import commit_stock_run
 from shelfwise.session import checkpoint_dir, output_root
-from shelfwise.sources.requests import ingest_requests
 from shelfwise.sources.snapshots import commit, read_committed, read_manifest, source_fingerprint
 from shelfwise.sources.tables import scan_table
 
-_OK = ("accepted", "inserted", "registered", "updated", "deleted", "created", "ok", "found")
-_NOT_FOUND = ("not_found", "no_stock_row", "unknown_cell", "unknown_target_cell",
-              "unknown_product", "unknown_zone", "unknown_user")
-
-
-def _outcomes(spark: SparkSession, root: str, allowed: DataFrame, stock_folder: str) -> DataFrame:
-    t = {n: scan_table(spark, root, n) for n in
-         ("users", "zones", "cells", "products", "categories", "inventory", "operations")}
-    parts = []
-
-    def add(df: DataFrame, family: str, outcome, reason) -> None:
-        parts.append(df.select("request_id", F.lit(family).alias("family"),
-                               outcome.alias("outcome"), reason.alias("reason")))
+TABLES = ("users", "zones", "cells", "products", "categories", "inventory", "operations")
 
-    commands, quarantine = ingest_requests(allowed)
-    if read_manifest(spark, stock_folder) is None:
-        run = apply_commands(commands, t["inventory"], t["cells"], t["products"])
-        commit_stock_run(spark, stock_folder, run, t["inventory"], t["cells"], t["operations"])
-    moves = read_committed(spark, stock_folder, "verdicts").withColumnRenamed("seq", "request_id")
-    add(moves, "movement", F.col("status"), F.col("reason"))
-    add(quarantine, "movement", F.lit("rejected"), F.lit("bad_body"))
-
-    add(M.insert_rows(allowed, t["zones"], t["categories"]), "create", F.col("status"),
-        F.col("reason"))
-    add(M.register_users(allowed, t["users"]), "register", F.col("status"), F.col("reason"))
-    add(M.patch_users(allowed, t["users"])[1], "account", F.col("status"), F.col("reason"))
-    add(M.replace_rows(allowed, t), "update", F.col("status"), F.col("reason"))
-    add(M.delete_rows(allowed, t), "delete", F.col("status"), F.col("reason"))
-    add(M.load_products(allowed, t["products"], t["categories"]), "create", F.col("status"),
-        F.col("reason"))
-    history = answer_history_requests(allowed, t["operations"])
-    add(history, "history", F.col("status"), F.when(F.col("status") != "ok", F.col("status")))
-    lookups = lookup_by_key(allowed, {n: t[n] for n in (*LOOKUP_ENTITIES, "inventory")})
-    add(lookups, "lookup", F.when(F.col("found"), "found").otherwise("rejected"),
-        F.when(~F.col("found"), "not_found"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
 
+def run_process_api_requests(spark: SparkSession, root: str) -> DataFrame:
+    """One answer for each request: request_id, method, path, verdict, family, outcome, reason, status_code.
 
-def process_api_requests(spark: SparkSession, root: str, folder: str) -> DataFrame:
-    """One answer per request: request_id, method, path, verdict, family, outcome, reason, status."""
+    Commits the stock, log and master data that the requests leave behind.
+    """
     checkpoint_dir(spark)
-    requests = scan_table(spark, root, "requests")
-    # Authorisation parses every body once; its result feeds every job family.
-    auth = authorize_requests(requests, scan_table(spark, root, "users")).checkpoint()
-    allowed = requests.join(auth.where(F.col("verdict") == "allowed").select("request_id"),
-                            "request_id", "left_semi").checkpoint()
-    outcomes = _outcomes(spark, root, allowed, f"{folder}/stock")
-    answered = (requests.select("request_id", "method", "path")
-                .join(auth, "request_id")
-                .join(outcomes, "request_id", "left"))
-    v, o, r = F.col("verdict"), F.col("outcome"), F.col("reason")
-    created = F.col("method") == "POST"
-    status = (F.when(v == "bad_request", 400).when(v == "not_found", 404)
-              .when(v.isin("unauthenticated", "unknown_user"), 401)
-              .when(v == "forbidden", 403)
-              .when(o.isNull() | o.isin(*_OK), F.when(created & o.isNotNull() & (o != "ok"), 201)
-                    .otherwise(200))
-              .when(r.isin(*_NOT_FOUND), 404)
-              .otherwise(400))
-    return answered.select("request_id", "method", "path", "verdict",
-                           F.coalesce("family", F.lit("read")).alias("family"),
-                           F.coalesce(o, F.when(v == "allowed", "ok").otherwise("refused"))
-                           .alias("outcome"),
-                           F.when(v != "allowed", v).otherwise(r).alias("reason"),
-                           status.alias("status_code"))
-
-
-def run_process_api_requests(spark: SparkSession, root: str) -> DataFrame:
-    """Answer every request of the log; answers and stock changes are committed."""
     folder = f"{output_root(spark)}/service/replay-{source_fingerprint(spark, root)}"
-    answers_folder = f"{folder}/answers"
-    if read_manifest(spark, answers_folder) is None:
-        commit(spark, answers_folder, {"answers": process_api_requests(spark, root, folder)})
-    return read_committed(spark, answers_folder, "answers")
+    if read_manifest(spark, f"{folder}/answers") is None:
+        tables = {n: scan_table(spark, root, n) for n in TABLES}
+        run = replay_service(scan_table(spark, root, "requests"), tables)
+        cells = run.timelines["cells"].remaining().join(tables["cells"].select("id", "current_fill"), "id", "left").withColumn(
+            "current_fill", F.coalesce("current_fill", F.lit(0)))
+        if read_manifest(spark, f"{folder}/stock") is None:
+            commit_stock_run(spark, f"{folder}/stock", run.stock, tables["inventory"], cells, tables["operations"])
+        commit(spark, f"{folder}/answers", {"answers": run.answers} | {
+            n: run.timelines[n].remaining() for n in ("users", "zones", "products", "categories")})
+    return read_committed(spark, f"{folder}/answers", "answers")

@@ -27,6 +27,15 @@ LOG_COLUMNS = ("id", "type", "product_id", "cell_id", "to_cell_id", "quantity",
                "created_at")
 
 
+def new_log_rows(log: DataFrame, operations: DataFrame, run_time: dt.datetime | None = None) -> DataFrame:
+    """The movement-log rows of a run, numbered on from ``operations``, with their day."""
+    run_time = run_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+    created = F.coalesce(F.col("ts"), F.lit(run_time.isoformat(sep=" ")).cast("timestamp_ntz"))
+    return assign_ids(log, ["seq", "sub"], next_id(operations)).select(
+        "id", "type", "product_id", "cell_id", "to_cell_id", "quantity", "user_id", created.alias("created_at"),
+        F.to_date(created).alias("op_date"))
+
+
 def commit_stock_run(spark: SparkSession, folder: str, run: StockRun, opening: DataFrame,
                      cells: DataFrame, operations: DataFrame) -> None:
     """Write the outputs of one application as a single commit.
@@ -39,6 +48,7 @@ def commit_stock_run(spark: SparkSession, folder: str, run: StockRun, opening: D
     * verdicts and rejected: the verdict on every command.
     """
     run_time = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+    new_log = new_log_rows(run.log, operations, run_time)
     balances = run.balances.checkpoint()
     kept = balances.where(F.col("balance_id").isNotNull())
     fresh = assign_ids(balances.where(F.col("balance_id").isNull()), ["cell_id", "product_id"],
@@ -46,11 +56,6 @@ def commit_stock_run(spark: SparkSession, folder: str, run: StockRun, opening: D
     new_inventory = kept.unionByName(fresh).select(
         F.col("balance_id").alias("id"), "cell_id", "product_id", "quantity", "placed_at")
     new_cells = recompute_cell_fill(cells, balances, touched=run.touched_cells)
-    log = assign_ids(run.log, ["seq", "sub"], next_id(operations))
-    created = F.coalesce(F.col("ts"), F.lit(run_time.isoformat(sep=" ")).cast("timestamp_ntz"))
-    new_log = log.select("id", "type", "product_id", "cell_id", "to_cell_id", "quantity",
-                         "user_id", created.alias("created_at"),
-                         F.to_date(created).alias("op_date"))
     verdicts = run.verdicts
     manifest_extra = {"rounds": run.rounds, "run_time": run_time.isoformat()}
     commit(spark, folder, {

@@ -48,7 +48,7 @@ BALANCES = _struct(("cell_id", _L, False), ("product_id", _L, False), ("quantity
 TABLE_SCHEMAS: dict[str, T.StructType] = {
     "users": USERS, "zones": ZONES, "cells": CELLS, "products": PRODUCTS,
     "inventory": INVENTORY, "categories": CATEGORIES, "operations": OPERATIONS,
-    "commands": COMMANDS, "requests": REQUESTS, "legacy_products": LEGACY_PRODUCTS,
+    "commands": COMMANDS, "requests": REQUESTS, "site_requests": REQUESTS, "legacy_products": LEGACY_PRODUCTS,
     "keyword_rules": KEYWORD_RULES,
 }
 

@@ -24,6 +24,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Naming the Python line in error messages doubles the time that building a large plan takes.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # MIN/MAX/COUNT over Parquet answered from file footers (used for id high-water marks).
     "spark.sql.parquet.aggregatePushdown": "true",
 }

@@ -1,22 +1,102 @@
-"""Service replay: one answer per request, consistent with authorization and the jobs."""
+"""Replays of API logs against a model that takes one request after the other."""
 
 from __future__ import annotations
 
-from shelfwise.operators.access import authorize_requests
+import datetime as dt
+import os
+
+import pytest
+
+from shelfwise.operators.access import ROUTES
 from shelfwise.plans.service import run_process_api_requests
+from shelfwise.plans.site import run_create_accounts, run_replay_site_log
+from shelfwise.session import output_root
+from shelfwise.sources.snapshots import read_committed
+from tests.service_model import Service, gate
+
+SITE_CHANGES = {(t, op) for t in ("users", "cells", "products") for op in ("create", "delete")}
+
+
+def _rows(spark, root, name):
+    return sorted((r.asDict() for r in spark.read.parquet(f"{root}/{name}.parquet").collect()),
+                  key=lambda r: r[next(iter(r))])
+
+
+def _by_id(spark, root, name):
+    return {r.pop("id"): r for r in _rows(spark, root, name)}
+
+
+def _commit(spark, area, kind):
+    """The newest commit folder of one kind of job."""
+    base = f"{output_root(spark)}/{area}".removeprefix("file://").removeprefix("file:")
+    return max((f"{base}/{d}" for d in os.listdir(base) if d.startswith(kind)), key=os.path.getmtime)
+
+
+@pytest.mark.parametrize("scale", ["sf0.1", "odd"])
+def test_new_site(spark, scale):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    site = Service(True, users=_by_id(spark, root, "users"), zones=_by_id(spark, root, "zones"), cells={}, products={}, stock={})
+    requests = _rows(spark, root, "site_requests")
+    want = {r["request_id"]: site.take(r, gate(ROUTES), SITE_CHANGES) for r in requests}
+
+    accounts = {r.request_id: r for r in run_create_accounts(spark, root).collect()}
+    asked = {r["request_id"] for r in requests if r["method"] == "POST" and r["path"].split("?")[0] == "/api/users"}
+    assert {i: r.reason for i, r in accounts.items()} == {i: want[i] for i in asked}
+    for i, r in accounts.items():
+        assert r.status == ("rejected" if r.reason else "created") and (r.role is None) == (r.login is None) == bool(r.reason)
+
+    got = {(r.cell_id, r.product_id): [r.quantity, r.placed_at] for r in run_replay_site_log(spark, root).collect()}
+    assert got == site.t["stock"]
+    folder = _commit(spark, "site", "replay")
+    assert {r.request_id: r.reason for r in read_committed(spark, folder, "answers").collect()} == want
+    for name in ("users", "cells", "products"):
+        assert {r.id for r in read_committed(spark, folder, name).select("id").collect()} == set(site.t[name])
+    log = [(r.type, r.product_id, r.cell_id, r.to_cell_id, r.quantity)
+           for r in read_committed(spark, folder, "operations").orderBy("id").collect()]
+    assert log == [entry[1:] for entry in site.log]
+
+
+def _service(spark, root):
+    stock = {(r["cell_id"], r["product_id"]): [r["quantity"], r["placed_at"]] for r in _rows(spark, root, "inventory")}
+    return Service(False, stock=stock, **{n: _by_id(spark, root, n) for n in ("users", "zones", "cells", "categories", "products")})
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_running_service(spark, scale):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    service = _service(spark, root)
+    want = {r["request_id"]: service.take(r, gate(ROUTES)) for r in _rows(spark, root, "requests")}
+    answers = run_process_api_requests(spark, root).collect()
+    assert len(answers) == len(want)
+    # The log's own entries and searches are tested elsewhere.
+    own = [r for r in answers if "/api/operations" not in r.path]
+    # A body that is not JSON is refused at the gate before the account rules see it.
+    same = {"bad_request": "bad_body"}
+    assert {r.request_id: same.get(r.reason, r.reason) for r in own} == {r.request_id: same.get(want[r.request_id], want[r.request_id]) for r in own}
+    folder = _commit(spark, "service", "replay")
+    for name in ("users", "zones", "products", "categories"):
+        left = read_committed(spark, f"{folder}/answers", name).collect()
+        assert {r.id: r[2 if name == "products" else 1] for r in left} == {
+            i: r[{"products": "sku", "users": "login"}.get(name, "name")] for i, r in service.t[name].items()}
+    stock = {(r.cell_id, r.product_id): [r.quantity, r.placed_at] for r in read_committed(spark, f"{folder}/stock", "inventory").collect()}
+    assert stock == service.t["stock"]
+
 
+def test_created_and_deleted_rows_affect_later_requests(spark, tiny, scratch_dir):
+    from shelfwise.schema import REQUESTS, STOCK_TABLES
 
-def test_every_request_answered_once(spark, sf001):
-    answers = run_process_api_requests(spark, sf001)
-    requests = spark.read.parquet(f"{sf001}/requests.parquet")
-    assert answers.count() == requests.count()
-    assert answers.select("request_id").distinct().count() == requests.count()
-    auth = {r.request_id: r.verdict for r in authorize_requests(
-        requests, spark.read.parquet(f"{sf001}/users.parquet")).collect()}
-    codes = {"unauthenticated": 401, "unknown_user": 401, "forbidden": 403, "bad_request": 400}
-    for r in answers.collect():
-        assert r.verdict == auth[r.request_id]
-        if r.verdict in codes:
-            assert r.status_code == codes[r.verdict]
-        if r.verdict == "allowed" and r.family == "movement":
-            assert r.outcome in ("accepted", "rejected")
+    for name in STOCK_TABLES:
+        spark.read.parquet(f"{tiny}/{name}.parquet").write.parquet(f"{scratch_dir}/{name}.parquet")
+    tables = {n: _by_id(spark, scratch_dir, n) for n in ("users", "cells", "products")}
+    admin = min(i for i, u in tables["users"].items() if u["role"] == "admin")
+    new, cell = max(tables["products"]) + 1, min(tables["cells"])
+    put = f'{{"cell_id": {cell}, "product_id": {new}, "quantity": 3}}'
+    # Made-up requests: a product is received before, while and after it exists, then its cell goes.
+    steps = [("POST", "/api/inventory", put), ("POST", "/api/products", '{"name": "n", "sku": "made-up", "unit": "u"}'),
+             ("POST", "/api/inventory", put), ("GET", f"/api/inventory/{cell}/{new}", None), ("DELETE", f"/api/cells/{cell}", None),
+             ("POST", "/api/inventory", put), ("DELETE", f"/api/products/{new}", None), ("GET", f"/api/products/{new}", None)]
+    rows = [(i, dt.datetime(2026, 1, 1), m, p, str(admin), b) for i, (m, p, b) in enumerate(steps)]
+    spark.createDataFrame(rows, REQUESTS).write.parquet(f"{scratch_dir}/requests.parquet")
+    got = [(r.reason, r.status_code) for r in run_process_api_requests(spark, scratch_dir).orderBy("request_id").collect()]
+    assert got == [("unknown_product", 404), (None, 201), (None, 201), (None, 200), (None, 200), ("unknown_cell", 404),
+                   (None, 200), ("not_found", 404)]
