@@ -10,6 +10,7 @@ from shelfwise.llm.licenses import find_notices, train_notices
 from shelfwise.llm.lines import drop_repeated_lines
 from shelfwise.llm.mixing import mix_sources
 from shelfwise.llm.quality import score_quality, train_quality
+from shelfwise.llm.ranking import rank_documents
 from shelfwise.llm.simhash import mark_near_duplicates
 from shelfwise.llm.suffixes import remove_repeats
 from shelfwise.llm.url_filter import judge_urls
@@ -102,3 +103,8 @@ def run_license_scan(spark: SparkSession, root: str) -> DataFrame:
     return find_notices(docs, train_notices(docs), ["doc_id"], "notices").select(
         "doc_id", F.array_sort(F.array_distinct("notices.family")).alias("families"),
         F.size("notices").cast("long").alias("n_notices"), F.array_min("notices.probability").alias("least_probability"))
+
+
+def run_ranked_search(spark: SparkSession, root: str) -> DataFrame:
+    """The documents that fit every benchmark item best, by the terms they share."""
+    return rank_documents(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
