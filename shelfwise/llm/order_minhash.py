@@ -15,14 +15,24 @@ from pyspark.sql import types as T
 
 from shelfwise.llm.batches import text_slices
 
-PIECE, PARTS = 16, 64
+PIECE, PARTS = 16, 48
 SLICE_CHARS = 1 << 17
 """Characters handled at once, so that all steps stay in the processor's cache; a longer text is a slice of its own."""
 _FEW = 12
-_TURNS = np.random.default_rng(11).integers(0, 1 << 32, (PARTS, 2), np.uint64).astype(np.uint32) | np.array([0, 1], np.uint32)
+_TURNS = np.random.default_rng(11).integers(0, 1 << 32, PARTS, np.uint64).astype(np.uint32) | np.uint32(1)
 _MIX, _STEP = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
 
+_ROOMS: dict[str, np.ndarray] = {}
+
+
+def _room(name: str, size: int, kind: type) -> np.ndarray:
+    """Memory that is used again for each slice, as getting it anew takes longer than the work in it."""
+    if name not in _ROOMS or len(_ROOMS[name]) < size:
+        _ROOMS[name] = np.zeros(size, kind)
+    return _ROOMS[name][:size]
+
+
 def _stirred(x: np.ndarray) -> np.ndarray:
     x = (x ^ x >> np.uint64(32)) * _MIX
     return x ^ x >> np.uint64(29)
@@ -46,8 +56,17 @@ def _pieces(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 def _numbered(hashes: np.ndarray, owner: np.ndarray) -> np.ndarray:
     """Hashes in which the second, third, ... occurrence of a piece in its text is a piece of its own."""
     own = hashes ^ (owner.astype(np.uint64) * _STEP)
-    slot = (own * _MIX >> np.uint64(44)).astype(np.int64)
-    again = np.flatnonzero(np.bincount(slot, minlength=1 << 20)[slot] > 1)
+    slot, here = (own * _MIX >> np.uint64(44)).astype(np.int64), np.arange(len(own), dtype=np.int32)
+    # Of pieces that share a slot, the last one stays in it; the others give the slot away.
+    last = _room("last", 1 << 20, np.int32)
+    last[slot] = here
+    shared = np.sort(slot[last[slot] != here])
+    if not len(shared):
+        return hashes
+    crowded = _room("crowded", 1 << 20, np.bool_)
+    crowded[shared] = True
+    again = np.flatnonzero(crowded[slot])
+    crowded[shared] = False
     again = again[np.argsort(own[again], kind="stable")]
     same = own[again]
     place = np.arange(len(same)) - np.searchsorted(same, same)
@@ -67,20 +86,31 @@ def sketch(texts: list[str]) -> np.ndarray:
     first = np.cumsum(many) - many
     # The least pieces are looked for among those below a bound that a dozen should pass.
     bound = np.minimum(_FEW / np.maximum(many, 1) * 2.0 ** 32, 2.0 ** 32 - 1).astype(np.uint32)[owner]
-    for part, (turn, times) in enumerate(_TURNS):
-        value = (order ^ turn) * times
-        near = np.flatnonzero(value <= bound)
-        found = np.bincount(owner[near], minlength=len(texts))
-        lacking = np.flatnonzero(found < np.minimum(many, 2))
-        if len(lacking):
-            near = np.union1d(near, np.concatenate([np.arange(first[t], first[t] + many[t]) for t in lacking]))
-        near = near[np.lexsort((near, value[near], owner[near]))]
-        at = np.searchsorted(owner[near], np.flatnonzero(many))
-        text = owner[near[at]]
-        one, two = near[at], near[np.minimum(at + 1, len(near) - 1)]
-        two = np.where(many[text] > 1, two, one)
-        low, high = np.minimum(one, two), np.maximum(one, two)
-        out[text, part] = _stirred(_stirred(pieces[low]) * _STEP + pieces[high]) >> np.uint64(32)
+    # Long texts would keep their room for good.
+    value, low_enough = ((_room(n, len(order), k) if len(order) <= SLICE_CHARS else np.empty(len(order), k))
+                         for n, k in (("value", np.uint32), ("low", np.bool_)))
+    near = []
+    for times in _TURNS:
+        np.multiply(order, times, out=value)
+        near.append(np.flatnonzero(np.less_equal(value, bound, out=low_enough)))
+    part = np.repeat(np.arange(PARTS), [len(n) for n in near])
+    near = np.concatenate(near)
+    found = np.bincount(part * len(texts) + owner[near], minlength=PARTS * len(texts)).reshape(PARTS, -1)
+    for p, text in zip(*np.nonzero(found < np.minimum(many, 2))):
+        every = np.arange(first[text], first[text] + many[text])
+        near, part = np.concatenate([near, every]), np.concatenate([part, np.full(len(every), p)])
+    # A piece found both ways stands twice side by side and is no pair with itself.
+    group = part * len(texts) + owner[near]
+    by = np.lexsort((near, order[near] * _TURNS[part], group))
+    near, group = near[by], group[by]
+    new = np.ones(len(near), bool)
+    new[1:] = (near[1:] != near[:-1]) | (group[1:] != group[:-1])
+    near, group = near[new], group[new]
+    at = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]]))
+    next_one = np.minimum(at + 1, len(near) - 1)
+    one, two = near[at], np.where(group[next_one] == group[at], near[next_one], near[at])
+    parts = _stirred(_stirred(pieces[np.minimum(one, two)]) * _STEP + pieces[np.maximum(one, two)]) >> np.uint64(32)
+    out[group[at] % len(texts), group[at] // len(texts)] = parts
     return out
 
 

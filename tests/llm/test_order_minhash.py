@@ -49,8 +49,8 @@ def test_least_pieces_in_text_order():
         seen[piece] = seen.get(piece, -1) + 1
         numbered.append((piece + seen[piece] * int(om._STEP)) % 2 ** 64)
     order = (om._stirred(np.array(numbered, np.uint64)) >> np.uint64(32)).tolist()
-    for part, (turn, times) in enumerate(om._TURNS.tolist()):
-        low, high = sorted(sorted(range(len(order)), key=lambda i: ((order[i] ^ turn) * times % 2 ** 32, i))[:2])
+    for part, times in enumerate(om._TURNS.tolist()):
+        low, high = sorted(sorted(range(len(order)), key=lambda i: (order[i] * times % 2 ** 32, i))[:2])
         want = om._stirred(om._stirred(pieces[[low]]) * om._STEP + pieces[[high]]) >> np.uint64(32)
         assert om.sketch([text])[0, part] == want[0]
 
