@@ -11,11 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from shelfwise.llm.graph import components, cut
+from shelfwise.llm.graph import cut
 
 EDITS = 2
 SENT_LINES = 500_000
-"""Most lines or documents listed to every executor at once; a longer list is joined by shuffle."""
+"""Most lines listed to every executor at once, as numbers; a longer list is joined by shuffle."""
+SENT_BYTES = 16 << 20
+"""The same for lists of removed lines, which have no fixed length."""
 
 
 def _keys(lines: DataFrame, edits: int) -> DataFrame:
@@ -158,12 +160,29 @@ def near_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
             .select(F.col("id").alias("a"), F.col("other").alias("b")))
 
 
+def superseded(links: DataFrame) -> DataFrame:
+    """``node``: the lines to drop so that each has a kept line before it among its ``links``.
+
+    ``links`` has ``early`` and ``late`` lines that are nearly the same.  It is as if lines came one by
+    one and each was dropped if a kept one is near: lines without earlier neighbours stay, those linked
+    to them go, and neither counts any more for the lines that are left, which are settled in turn.
+    """
+    links, gone = cut(links), None
+    while not links.isEmpty():
+        kept = links.select(F.col("early").alias("node")).distinct().join(links.select(F.col("late").alias("node")), "node", "left_anti")
+        near = cut(links.join(kept, F.col("early") == F.col("node")).select(F.col("late").alias("node")).distinct())
+        gone = near if gone is None else gone.union(near)
+        open_ = links.join(near, F.col("late") == F.col("node"), "left_anti")
+        links = cut(open_.join(near, F.col("early") == F.col("node"), "left_anti"))
+    return links.select(F.col("late").alias("node")) if gone is None else gone
+
+
 def drop_repeated_lines(docs: DataFrame, *, id: str = "doc_id", text: str = "text", edits: int = EDITS,
                         name: str = "lines") -> DataFrame:
-    """``docs`` with each line kept only where it occurs first, by id and place in the text.
+    """``docs`` without the lines that repeat a kept earlier line, exactly or within ``edits`` edits.
 
-    ``name`` is a new struct column with the number of lines ``all`` and ``removed``.  Lines that
-    can be reached from each other over steps of at most ``edits`` edits count as one.  Lines of
+    Earlier is by id and place in the text, and each removed line has such a kept line.  ``name`` is a
+    new struct column with the number of lines ``all`` and ``removed``.  Lines of
     up to ``edits`` characters are compared exactly, and blank lines stay.  A null text stays null, a text that loses all its lines becomes
     empty, and no document is dropped.  Null ids come last; rows that are equal in id and text are
     the same document and keep the same lines.
@@ -171,17 +190,22 @@ def drop_repeated_lines(docs: DataFrame, *, id: str = "doc_id", text: str = "tex
     own = [F.xxhash64(F.lit(n), f"`{id}`", f"`{text}`").alias(f"own{n}") for n in range(2)]
     found = cut(_lines(docs, text, F.col(f"`{id}`").alias("id"), *own).select(
         "id", "own0", "own1", "at", F.xxhash64("line").alias("hash"), F.xxhash64(F.lit(1), "line").alias("check")))
-    near = cut(components(near_lines(_lines(docs, text), edits)))
-    near = F.broadcast(near) if near.count() <= SENT_LINES else near
-    found = found.join(near, F.col("hash") == F.col("node"), "left").select(
-        "id", "own0", "own1", "at", F.coalesce("component", "hash").alias("hash"),
-        F.when(F.col("node").isNull(), F.col("check")).otherwise(0).alias("check"))
     place = F.struct(F.col("id").isNull().alias("late"), "id", "own0", "own1", "at")
+    pairs = cut(near_lines(_lines(docs, text), edits))
+    nodes = pairs.select(F.col("a").alias("hash")).union(pairs.select("b")).distinct()
+    first = cut(found.join(nodes, "hash", "left_semi").groupBy("hash").agg(F.min(place).alias("first")))
+    pairs = pairs.join(first.toDF("a", "x"), "a").join(first.toDF("b", "y"), "b")
+    ahead = F.col("x") < F.col("y")
+    old = cut(superseded(pairs.select(F.when(ahead, F.col("a")).otherwise(F.col("b")).alias("early"),
+                                      F.when(ahead, F.col("b")).otherwise(F.col("a")).alias("late"))))
+    old = F.broadcast(old) if old.count() <= SENT_LINES else old
+    gone = found.join(old, F.col("hash") == F.col("node"), "left_semi").select("own0", "own1", "at")
+    found = found.join(old, F.col("hash") == F.col("node"), "left_anti")
     many = cut(found.groupBy("hash", "check").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1"))
-    gone = (_meet(found, many, ["hash", "check"], found.count()).where(~place.eqNullSafe(F.col("first")))
-            .groupBy("own0", "own1").agg(F.collect_set("at").alias("gone")))
-    gone = cut(gone)
-    gone = F.broadcast(gone) if gone.count() <= SENT_LINES else gone
+    gone = cut(_meet(found, many, ["hash", "check"], found.count()).where(~place.eqNullSafe(F.col("first")))
+               .select("own0", "own1", "at").union(gone).groupBy("own0", "own1").agg(F.collect_set("at").alias("gone")))
+    size = gone.agg(F.sum(F.size("gone") * 4 + 48)).first()[0] or 0
+    gone = F.broadcast(gone) if size <= SENT_BYTES else gone
     names = [f"c{i}" for i in range(len(docs.columns))]
     rows = docs.toDF(*names).select("*", *[F.xxhash64(F.lit(n), names[docs.columns.index(id)], names[docs.columns.index(text)])
                                            .alias(f"own{n}") for n in range(2)]).join(gone, ["own0", "own1"], "left")

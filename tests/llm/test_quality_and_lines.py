@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from shelfwise.llm import lines
 from shelfwise.llm.lines import drop_repeated_lines, near_lines, within_edits
 from shelfwise.llm.quality import score_quality, train_quality
-from tests.llm.test_near_duplicates import least_reachable
 
 
 def edits(a, b):
@@ -47,20 +46,48 @@ def test_lines(spark):
     frame = spark.createDataFrame([(i, t, 1) for i, t in docs], "doc_id long, text string, at int")
     pairs = near_lines(spark.createDataFrame([(x,) for x in full], "line string")).distinct()
     assert pairs.selectExpr("least(a, b)", "greatest(a, b)").distinct().count() == len(links)
-    group = least_reachable(full, links)
-    seen, want = set(), []
+    near = {x: {x} for x in full}
+    for a, b in links:
+        near[a].add(b)
+        near[b].add(a)
+    stay, want = set(), []
     for i, t in sorted(set(docs), key=lambda d: (d[0] is None, d[0] or 0)):
         kept = []
         for line in (t or "").split("\n"):
-            if not line.strip() or group[line] not in seen:
+            if not line.strip() or not near[line] & stay:
                 kept.append(line)
-                seen.update([group[line]] if line.strip() else [])
+                stay.update([line] if line.strip() else [])
         want += [(i, t if t is None else "\n".join(kept))] * docs.count((i, t))
     got = [(r.doc_id, r.text) for r in drop_repeated_lines(frame).collect()]
     assert sorted(got, key=str) == sorted(want, key=str)
     assert drop_repeated_lines(frame.limit(0)).count() == 0
 
 
+def test_a_chain_of_edits_removes_only_what_is_near_a_kept_line(spark):
+    docs = spark.createDataFrame([(i, "a" * (10 + 2 * i)) for i in range(7)], "doc_id long, text string")
+    got = {r.doc_id: r.text for r in drop_repeated_lines(docs).collect()}
+    assert [i for i, t in sorted(got.items()) if t] == [0, 2, 4, 6]
+
+
+def test_every_removed_line_has_a_kept_one_nearby(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text").where("doc_id < 400")
+    kept, by_length, removed = set(), {}, 0
+    after = {r.doc_id: r.text for r in drop_repeated_lines(docs).collect()}
+    for r in docs.orderBy("doc_id").collect():
+        left = (after[r.doc_id] or "").split("\n")
+        for line in (r.text or "").split("\n"):
+            if left and left[0] == line:
+                left.pop(0)
+                if line.strip() and line not in kept:
+                    kept.add(line)
+                    by_length.setdefault(len(line), []).append(line)
+            elif line not in kept:
+                removed += 1
+                assert any(edits(line, k) <= 2 for n in range(-2, 3) for k in by_length.get(len(line) + n, [])), line
+        assert left in ([], [""])
+    assert removed
+
+
 def test_short_lines_are_compared_too(spark):
     docs = spark.createDataFrame([(1, "你好，世界。\n}\n\nab"), (2, "你好，世界。\n{\n\n}"), (3, "ab\nshort\nshorts")], "doc_id long, text string")
     got = {r.doc_id: (r.text, r.lines.removed) for r in drop_repeated_lines(docs).collect()}
