@@ -1,9 +1,10 @@
 """Licence notices in documents, found by a paragraph classifier and told apart by templates.
 
-A logistic regression over hashed words and word pairs gives every paragraph (a line) a probability
-for each licence family, for a notice of another licence and for being ordinary text.  A notice is of
-the families whose templates it shares enough word pairs with, and of the family ``unknown`` if there
-is none.
+A logistic regression over hashed words and word pairs gives every line a probability for each
+licence family, for a notice of another licence and for being ordinary text.  Lines that look like
+parts of a notice and stand close together are one notice, as long notices are wrapped.  It is of the
+families that the model predicts for it and whose templates confirm that, and of the family
+``unknown`` if there is none.
 """
 
 from __future__ import annotations
@@ -51,6 +52,12 @@ TEMPLATES = {
     "Unlicense": ["This is free and unencumbered software released into the public domain.",
                   "Released under the Unlicense.", "SPDX-License-Identifier: Unlicense"],
 }
+# Names by which notices call a family for short, and how they do so.
+SHORT_NAMES = {"Apache": ["Apache"], "BSD": ["BSD"], "Boost": ["Boost"], "EPL": ["EPL"], "GPL": ["GPL", "LGPL", "AGPL"],
+               "ISC": ["ISC"], "MIT": ["MIT"], "MPL": ["MPL"]}
+SHORT_FORMS = ["License: {}", "{} licensed.", "{} license."]
+for _family, _names in SHORT_NAMES.items():
+    TEMPLATES[_family] = TEMPLATES[_family] + [form.format(name) for name in _names for form in SHORT_FORMS]
 # What notices of any licence say; the braces stand for its name or its owner's.
 ANY_LICENCE = [
     "Licensed under the {} License, Version 1.0.", "This work is licensed under the {} Public License, version 2.",
@@ -76,10 +83,14 @@ TERMS = re.compile(r"licen[cs]|lizenz|copyright|copyleft|©|\(c\)|public domain|
                    r"|rechte vorbehalten|droits réservés|derechos reservados|diritti riservati", re.I)
 """Words of which every notice has one; a paragraph with one may be a notice and teaches no ordinary text."""
 SLOTS = 1 << 14
-TRAIN_DOCS = 500
-"""Documents whose paragraphs teach the model what ordinary text is; all documents are scanned."""
+TRAIN_LINES, TRAIN_CHARS = 6000, 2000
+"""Most lines that teach the model what ordinary text is, and their most characters; all texts are scanned whole."""
 COPIES, STEPS = 60, 150
 SURE, ALIKE = 0.5, 0.5
+PREDICTED = 3
+"""Families that the model may predict for one line, the likeliest first, as a work can have several licences."""
+GAP = 6
+"""Lines of one notice are at most so far apart; licence texts have lines that say nothing by themselves."""
 
 FOUND = T.ArrayType(T.StructType([
     T.StructField("family", T.StringType()), T.StructField("line", T.LongType()),
@@ -150,9 +161,18 @@ def similarity(text: str, family: str) -> float:
     return max(len(own & t) / len(t) for t in _TEMPLATE_PAIRS[family])
 
 
-def train_notices(docs: DataFrame, text: str = "text", most: int = TRAIN_DOCS, seed: int = 8) -> NoticeModel:
-    """A model from varied templates, and from paragraphs of up to ``most`` documents as ordinary
-    text; a fifth is held back to calibrate the probabilities."""
+def _ordinary(docs: DataFrame, text: str, most: int) -> list[str]:
+    """Up to ``most`` different lines without licence terms: those with the least hashes."""
+    lines = docs.select(F.explode(F.split(F.col(f"`{text}`").cast("string"), "\n")).alias("line")).where(
+        (F.length("line") <= TRAIN_CHARS) & F.col("line").rlike(r"\S")).select(F.xxhash64("line").alias("h"), "line")
+    last = lines.select("h").distinct().orderBy("h").limit(most).agg(F.max("h")).first()[0]
+    picked = lines.where(F.col("h") <= last).dropDuplicates(["h"]).orderBy("h").collect() if last is not None else []
+    return [r.line for r in picked if not TERMS.search(r.line)]
+
+
+def train_notices(docs: DataFrame, text: str = "text", most: int = TRAIN_LINES, seed: int = 8) -> NoticeModel:
+    """A model from varied templates, and from up to ``most`` lines of ``docs`` as ordinary text; a
+    fifth is held back to calibrate the probabilities."""
     rng = np.random.default_rng(seed)
     texts, truth = [], []
     for number, templates in enumerate([*TEMPLATES.values(), ANY_LICENCE, NO_NOTICE]):
@@ -161,11 +181,9 @@ def train_notices(docs: DataFrame, text: str = "text", most: int = TRAIN_DOCS, s
                 name = "".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), 6))
                 texts.append(" ".join(w for w in template.format(name).split() if rng.random() > 0.12))
                 truth.append(number)
-    picked = docs.select(F.col(text).cast("string").alias("t")).where("t is not null").orderBy(F.xxhash64("t"), "t").limit(most)
-    for row in picked.select(F.explode(F.split("t", "\n")).alias("t")).toLocalIterator():
-        if not TERMS.search(row.t):
-            texts.append(row.t)
-            truth.append(len(FAMILIES))
+    ordinary = _ordinary(docs, text, most)
+    texts += ordinary
+    truth += [len(FAMILIES)] * len(ordinary)
     texts.append("")
     truth.append(len(FAMILIES))
     order = rng.permutation(len(texts))
@@ -188,12 +206,30 @@ def train_notices(docs: DataFrame, text: str = "text", most: int = TRAIN_DOCS, s
     return model
 
 
+def _notice(text: str, chance: np.ndarray, first: int) -> list[dict]:
+    """The families of one notice; ``chance`` has a row for each of its lines, the first being number ``first``."""
+    predicted = np.unique(np.argsort(-chance[:, :len(TEMPLATES)], 1)[:, :PREDICTED])
+    alike = {family: share for k, family in enumerate(TEMPLATES) if k in predicted and (share := similarity(text, family)) >= ALIKE}
+    if len(alike) > 1:  # who grants a licence reserves the other rights
+        alike.pop("All rights reserved", None)
+    if not alike and TERMS.search(text):
+        alike = {"unknown": 0.0}
+    lines = text.split("\n")
+
+    def speaks(family: str, i: int) -> tuple[float, float]:
+        return (similarity(lines[i], family) if family in TEMPLATES else 0.0), chance[i, FAMILIES.index(family)]
+
+    found = [{"family": family, "line": first + max(range(len(chance)), key=lambda i: speaks(family, i)),
+              "probability": float(1 - chance[:, -1].min()), "similarity": share} for family, share in alike.items()]
+    return sorted(found, key=lambda f: (f["line"], f["family"]))
+
+
 def find_notices(docs: DataFrame, model: NoticeModel, keep: list[str], name: str, text: str = "text") -> DataFrame:
     """``keep`` columns plus ``name``, the licence notices of every document in order.
 
-    Each has its ``family``, ``line`` (from 0), ``probability`` of being a notice and ``similarity``
-    to a template of the family, 0 for ``unknown``.  A line that names several families has one for
-    each.  Null and empty texts have none.
+    Each has its ``family``, the ``line`` (from 0) that speaks most for it, ``probability`` of being a
+    notice and ``similarity`` to a template of the family, 0 for ``unknown``.  A notice that names
+    several families has an entry for each.  Null and empty texts have none.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -202,13 +238,11 @@ def find_notices(docs: DataFrame, model: NoticeModel, keep: list[str], name: str
         chance = shared.value.probabilities(slots, lines, len(begin))
         out: list[list[dict]] = [[] for _ in range(len(texts))]
         first = np.searchsorted(row, np.arange(len(texts)))
-        for i in np.flatnonzero(chance[:, -1] <= 1 - SURE):
-            line = raw[begin[i]:end[i]].tobytes().decode()
-            alike = {family: share for family in TEMPLATES if (share := similarity(line, family)) >= ALIKE}
-            if not alike and TERMS.search(line):
-                alike = {"unknown": 0.0}
-            out[row[i]] += [{"family": family, "line": int(i - first[row[i]]), "probability": float(1 - chance[i, -1]),
-                             "similarity": share} for family, share in alike.items()]
+        flagged = np.flatnonzero(chance[:, -1] <= 1 - SURE)
+        apart = np.flatnonzero((np.diff(flagged) > GAP) | (np.diff(row[flagged]) > 0)) + 1
+        for own in np.split(flagged, apart) if len(flagged) else []:
+            a, b = own[0], own[-1]
+            out[row[a]] += _notice(raw[begin[a]:end[b]].tobytes().decode(), chance[a:b + 1], int(a - first[row[a]]))
         return out
 
     return annotate(docs, text, keep, name, FOUND, find)
