@@ -85,14 +85,20 @@ def mix_sources(docs: DataFrame, keep: list[str], name: str, *, id: str = "doc_i
     return served.select(*[F.col(f"row.c{i}").alias(c) for i, c in enumerate(keep)], made.alias(name))
 
 
-def training_order(docs: DataFrame, **options) -> DataFrame:
-    """The mix itself: every taken document, once for each copy, sorted over the whole cluster by
-    the virtual time at which the copy is done; with the columns ``copy``, ``finish`` and
-    ``words`` (how many of the copy's words the mix takes) in a struct ``mix``."""
-    mixed = mix_sources(docs, docs.columns, "mixed", **options)
+def training_order(docs: DataFrame, name: str = "mix", *, id: str = "doc_id", source: str = "source", text: str = "text",
+                   **options) -> DataFrame:
+    """The mix itself: every taken document, once for each copy, sorted over the whole cluster by the
+    virtual time at which the copy is done.
+
+    The new struct column ``name`` has ``copy``, ``finish`` and ``words`` (how many of the copy's words
+    the mix takes).  The documents may have columns of any other names.
+    """
+    own = [f"c{i}" for i in range(len(docs.columns))]
+    at = dict(zip(docs.columns, own))
+    mixed = mix_sources(docs.toDF(*own), own, "mixed", id=at[id], source=at[source], text=at[text], **options)
     copies = F.when(F.col("mixed.size") > 0, F.ceil(F.col("mixed.taken") / F.col("mixed.size"))).otherwise(0)
     each = mixed.where("mixed.taken > 0").withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), copies)))
     finish = F.col("mixed.finish") + (F.col("copy") - 1) * F.col("mixed.source_size") / F.col("mixed.target")
     words = F.least(F.col("mixed.size"), F.col("mixed.taken") - (F.col("copy") - 1) * F.col("mixed.size"))
-    return each.select(*docs.columns, F.struct("copy", finish.alias("finish"), words.alias("words")).alias("mix")
-                       ).orderBy("mix.finish")
+    return each.select(*own, F.struct("copy", finish.alias("finish"), words.alias("words")).alias("made")).orderBy(
+        "made.finish").toDF(*docs.columns, name)
