@@ -58,7 +58,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The training mix: documents in the order they are read, repeated as their source's weight asks."""
-    return training_order(docs)
+    return training_order(docs, _free(docs, "mix"))
 
 
 STAGES = [
