@@ -24,9 +24,6 @@ REPORTS = {
     "product_labels": P.run_product_labels,
     "products_with_category": P.run_products_with_category,
     "product_picklist": P.run_product_picklist,
-    "inventory_detail": P.run_inventory_detail,
-    "operations_log": P.run_operations_log,
-    "operations_history": P.run_operations_history,
     "product_locations": P.run_product_locations,
     "overfull_cells": P.run_overfull_cells,
     "fill_drift_report": P.run_fill_drift_report,
