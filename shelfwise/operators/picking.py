@@ -43,7 +43,7 @@ def ship_demands(commands: DataFrame, products: DataFrame) -> DataFrame:
 CELLS_PER_CHUNK = 1024
 
 
-def _indexed_balances(inventory: DataFrame, products_wanted: DataFrame,
+def indexed_balances(inventory: DataFrame, products_wanted: DataFrame,
                       cells_per_chunk: int = CELLS_PER_CHUNK,
                       by_age: bool = False) -> tuple[DataFrame, DataFrame]:
     """Balances of the wanted products with position and running totals, by cell id or by age.
@@ -91,15 +91,20 @@ def _indexed_balances(inventory: DataFrame, products_wanted: DataFrame,
 
 def _plan(inventory: DataFrame, demands: DataFrame, cells_per_chunk: int = CELLS_PER_CHUNK,
           by_age: bool = False) -> tuple[DataFrame, DataFrame]:
-    """(demands with stop index k or null, indexed balances of the demanded products).
+    """(demands with stop index k or null, indexed balances of the demanded products)."""
+    wanted = demands.select("product_id").distinct()
+    bal, chunks = indexed_balances(inventory, wanted, cells_per_chunk, by_age)
+    return stopping_balances(demands, bal, chunks), bal
+
+
+def stopping_balances(demands: DataFrame, bal: DataFrame, chunks: DataFrame) -> DataFrame:
+    """Demands with k, the index of the first balance whose running total reaches them, or null.
 
     First each demanded quantity of a product finds its chunk: the first chunk
     whose highest running total reaches it (an as-of window over the small
     chunk table).  Then, inside that chunk, the first balance whose running
     maximum reaches it (an as-of window per product and chunk).
     """
-    wanted = demands.select("product_id").distinct()
-    bal, chunks = _indexed_balances(inventory, wanted, cells_per_chunk, by_age)
     asked = demands.select("product_id", F.col("demand").alias("key")).distinct()
     none = F.lit(None).cast("bigint")
     # Descending key: every chunk or balance that reaches the quantity is seen
@@ -120,7 +125,7 @@ def _plan(inventory: DataFrame, demands: DataFrame, cells_per_chunk: int = CELLS
                                           "is_d", none.alias("idx"))))
     stops = (merged.withColumn("k", F.last("idx", ignorenulls=True).over(w)).where("is_d = 1")
              .select("product_id", F.col("key").alias("demand"), "k"))
-    return demands.join(stops, ["product_id", "demand"], "left"), bal
+    return demands.join(stops, ["product_id", "demand"], "left")
 
 
 def _visits(planned: DataFrame, bal: DataFrame) -> DataFrame:

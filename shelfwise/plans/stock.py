@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.operators import receipts
+from shelfwise.operators import receipts, shipping
 from shelfwise.operators.ids import assign_ids, next_id
 from shelfwise.operators.movements import StockRun, apply_commands
 from shelfwise.operators.reports import recompute_cell_fill, zone_statistics
@@ -92,6 +92,8 @@ def _apply_job(spark: SparkSession, root: str, job: str, kinds: tuple[str, ...]
         run = receipts.set_stock(commands, opening)
     elif kinds == ("REMOVE",):
         run = receipts.remove_stock(commands, opening)
+    elif kinds == ("SHIP",):
+        run = shipping.ship_stock(commands, opening, products)
     else:
         run = apply_commands(commands, opening, cells, products)
     commit_stock_run(spark, folder, run, opening, cells, operations)
