@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.expressions import location_text
 from shelfwise.schema import OPERATIONS
+from shelfwise.session import checkpoint_dir
 from shelfwise.sources.snapshots import commit_with
 
 # Column titles of the stock CSV: product, SKU, total quantity, locations, last update.
@@ -56,17 +57,18 @@ def export_inventory_csv(spark: SparkSession, inventory: DataFrame, products: Da
                          cells: DataFrame, zones: DataFrame, folder: str) -> DataFrame:
     """Write the stock list as one CSV file (BOM, Russian header) and read it back.
 
-    Lines are sorted by product name (byte order), then inventory id, by a
-    distributed range sort; the header is a first row carrying the byte-order
-    mark.  The file is written by one task because one file is the product.
+    Lines are sorted by product name (byte order), then inventory id; the header
+    is a first row carrying the byte-order mark.  Many tasks sort a range of
+    names each and store it; one task then writes the ranges in their order,
+    because one file is the product.
     """
+    checkpoint_dir(spark)
     header = spark.createDataFrame(
         [(BOM + CSV_HEADER[0], *CSV_HEADER[1:], 0, "", 0)],
         "c1 STRING, c2 STRING, c3 STRING, c4 STRING, c5 STRING, _h INT, _k1 STRING, _k2 BIGINT")
     lines = header.unionByName(inventory_csv_lines(inventory, products, cells, zones))
     ordered = lines.orderBy("_h", "_k1", "_k2").select("c1", "c2", "c3", "c4", "c5")
-    writer_frame = ordered.coalesce(1)
-    data = _write_csv(spark, folder, writer_frame)
+    data = _write_csv(spark, folder, ordered.checkpoint().coalesce(1))
     return read_inventory_csv(spark, data)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
 import glob
 import json
@@ -36,6 +37,20 @@ def test_inventory_csv_file_layout(spark):
     assert ('Бумага "A4"; белая', "P-1", 5, "Склад А (2.3)", "2025-03-01 08:30:15") in rows
 
 
+def test_inventory_csv_keeps_its_order_over_many_sorted_parts(spark, sf001):
+    read = lambda n: spark.read.parquet(f"{sf001}/{n}.parquet")
+    inventory, products = read("inventory"), read("products")
+    folder = tempfile.mkdtemp(prefix="csv-")
+    export_inventory_csv(spark, inventory, products, read("cells"), read("zones"), folder)
+    [file] = glob.glob(f"{folder}/data-*/inventory_csv/part-*.csv")
+    with open(file, encoding="utf-8-sig", newline="") as text:
+        lines = list(csv.reader(text, delimiter=";"))[1:]
+    named = {r.id: (r.name, r.sku) for r in products.collect()}
+    want = sorted((named.get(r.product_id, ("", ""))[0].encode(), r.id, r.quantity,
+                   named.get(r.product_id, ("", ""))[1]) for r in inventory.collect())
+    assert [(line[0].encode(), int(line[2]), line[1]) for line in lines] == [(n, q, s or "") for n, _, q, s in want]
+
+
 def test_operations_json_keeps_nulls_and_round_trips(spark, sf001):
     ops = spark.read.schema(OPERATIONS).parquet(f"{sf001}/operations.parquet")
     folder = tempfile.mkdtemp(prefix="json-")
