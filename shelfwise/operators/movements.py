@@ -10,14 +10,15 @@ Plan
 2. Static guards -- quantity, known cell, known target, known product, kind --
    are left joins of the feed against ``cells`` and ``products``; they need no
    order, so Spark evaluates them fully in parallel.
-3. Commands that pass go to the per-product fold (``stock_fold``): Spark
-   hash-partitions them with the opening balances of the same products by
-   ``product_id``, sorts each partition, and a ``mapInArrow`` streams the
-   sorted rows.  Products without commands never leave the JVM.
+3. Commands that pass go to the fold (``stock_fold``), one unit at a time: a
+   product, or a group of a busy product's cells (``stock_units``).  Spark
+   hash-partitions them with the opening balances of the same units, sorts each
+   partition, and a ``mapInArrow`` streams the sorted rows.  Units without
+   commands never leave the JVM.
 4. MOVE_CHECKED compares the target cell's content across *all* products, so
-   products are coupled through cells.  The fold first assumes every capacity
+   units are coupled through cells.  The fold first assumes every capacity
    check passes; a window over the accepted signed changes per cell then gives
-   each checked move its target fill, and the checks are re-judged.  Products
+   each checked move its target fill, and the checks are re-judged.  Units
    whose verdicts changed are re-folded, the rest keep their result, until no
    verdict changes.  A verdict depends only on earlier commands, so each round
    fixes at least the earliest wrong verdict and the fixed point is the
@@ -36,6 +37,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.operators import stock_fold as SF
+from shelfwise.operators.stock_units import BUSY_PRODUCT, UNIT, assign_units
 from shelfwise.operators.timeline import at_moment, lifetime
 from shelfwise.session import checkpoint_dir
 
@@ -138,12 +140,12 @@ class StockRun:
 
 def _fold_input(commands: DataFrame, opening: DataFrame) -> DataFrame:
     cmd_rows = commands.select(
-        "product_id", F.lit(SF.COMMAND).alias("row_kind"), "seq", "kind", "cell_id",
+        *UNIT, F.lit(SF.COMMAND).alias("row_kind"), "seq", "kind", "cell_id",
         "to_cell_id", "quantity", "ts", "user_id", "cap_ok",
         F.lit(None).cast("timestamp_ntz").alias("placed_at"),
         F.lit(None).cast("bigint").alias("balance_id"))
     open_rows = opening.select(
-        "product_id", F.lit(SF.OPENING).alias("row_kind"), F.lit(None).cast("bigint").alias("seq"),
+        *UNIT, F.lit(SF.OPENING).alias("row_kind"), F.lit(None).cast("bigint").alias("seq"),
         F.lit(None).cast("string").alias("kind"), "cell_id",
         F.lit(None).cast("bigint").alias("to_cell_id"), "quantity",
         F.lit(None).cast("timestamp_ntz").alias("ts"), F.lit(None).cast("bigint").alias("user_id"),
@@ -159,9 +161,9 @@ _COALESCE_CONF = "spark.sql.adaptive.coalescePartitions.enabled"
 def _exact_partitions(spark):
     """Keep adaptive execution from regrouping the fold's shuffle partitions.
 
-    The fold needs every row of a product -- opening balances and commands --
+    The fold needs every row of a unit -- opening balances and commands --
     in one partition, in order.  Adaptive coalescing may read the shuffle of a
-    union in groups that split a product, so it is switched off while the fold
+    union in groups that split a unit, so it is switched off while the fold
     runs and restored afterwards.
     """
     previous = spark.conf.get(_COALESCE_CONF, None)
@@ -178,14 +180,14 @@ def _exact_partitions(spark):
 def _run_fold(rows: DataFrame, partitions: int) -> DataFrame:
     """Fold the rows and materialise the result (a checkpoint in the shared folder).
 
-    The shuffle key is a hash of product_id computed above the union of
+    The shuffle key is a hash of the unit computed above the union of
     balances and commands, so no planner rule can take the inputs' own
-    partitioning by product_id as already satisfying it: every product's rows
-    always meet in one partition.
+    partitioning as already satisfying it: every unit's rows always meet in
+    one partition.
     """
-    ordered = (rows.withColumn("_fold_key", F.xxhash64("product_id"))
+    ordered = (rows.withColumn("_fold_key", F.xxhash64(*UNIT))
                .repartition(partitions, "_fold_key")
-               .sortWithinPartitions("product_id", "row_kind", "seq")
+               .sortWithinPartitions(*UNIT, "row_kind", "seq")
                .drop("_fold_key"))
     with _exact_partitions(rows.sparkSession):
         return ordered.mapInArrow(SF.fold_partitions, SF.FOLD_OUTPUT_DDL).checkpoint()
@@ -205,22 +207,24 @@ def _capacity_verdicts(checked: DataFrame, opening_fill: DataFrame,
                                   F.lit(0).alias("is_q"),
                                   F.lit(None).cast("bigint").alias("capacity"),
                                   F.lit(None).cast("bigint").alias("quantity"),
-                                  F.lit(None).cast("bigint").alias("product_id"))
+                                  F.lit(None).cast("bigint").alias("product_id"),
+                                  F.lit(None).cast("bigint").alias("unit"))
               .unionByName(deltas.select("cell_id", "seq", F.col("quantity").alias("d"),
                                          F.lit(0).alias("is_q"),
                                          F.lit(None).cast("bigint").alias("capacity"),
                                          F.lit(None).cast("bigint").alias("quantity"),
-                                         F.lit(None).cast("bigint").alias("product_id")))
+                                         F.lit(None).cast("bigint").alias("product_id"),
+                                         F.lit(None).cast("bigint").alias("unit")))
               .unionByName(checked.select(F.col("to_cell_id").alias("cell_id"), "seq",
                                           F.lit(0).cast("bigint").alias("d"),
                                           F.lit(1).alias("is_q"),
                                           F.col("target_capacity").alias("capacity"),
-                                          "quantity", "product_id")))
+                                          "quantity", *UNIT)))
     w = (Window.partitionBy("cell_id").orderBy(F.col("seq"), F.col("is_q").desc())
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     content = F.sum("d").over(w)
     return (events.withColumn("content", content).where(F.col("is_q") == 1)
-            .select("seq", "product_id",
+            .select("seq", *UNIT,
                     (F.col("capacity") >= F.col("content") + F.col("quantity")).alias("cap_ok")))
 
 
@@ -231,7 +235,7 @@ def _settle_capacity(eligible: DataFrame, fold_opening: DataFrame, opening: Data
 
     Only cells that are the target of some checked move matter for capacity,
     so the per-cell window runs over the changes at those cells alone.  Each
-    round re-folds only the products whose verdicts changed; those partial
+    round re-folds only the units whose verdicts changed; those partial
     results are kept as pieces and the settled fold is assembled once.
     """
     targets = checked.select(F.col("to_cell_id").alias("cell_id")).distinct().checkpoint()
@@ -240,7 +244,7 @@ def _settle_capacity(eligible: DataFrame, fold_opening: DataFrame, opening: Data
 
     def target_changes(fold: DataFrame) -> DataFrame:
         return (fold.where(F.col("rec") == SF.DELTA).join(targets, "cell_id", "left_semi")
-                .select("product_id", "cell_id", "seq", "quantity"))
+                .select(*UNIT, "cell_id", "seq", "quantity"))
 
     changes = target_changes(base).checkpoint()
     pieces: list[tuple[int, DataFrame, DataFrame]] = []
@@ -250,17 +254,17 @@ def _settle_capacity(eligible: DataFrame, fold_opening: DataFrame, opening: Data
         new_caps = _capacity_verdicts(checked, target_open, changes).checkpoint()
         dirty = (new_caps.alias("n").join(caps.alias("o"), "seq")
                  .where(F.col("n.cap_ok") != F.col("o.cap_ok"))
-                 .select("n.product_id").distinct().checkpoint())
+                 .select("n.product_id", "n.unit").distinct().checkpoint())
         if dirty.limit(1).count() == 0:
             break
         caps = new_caps.select("seq", "cap_ok")
-        dirty_cmds = eligible.join(dirty, "product_id", "left_semi")
-        dirty_open = fold_opening.join(dirty, "product_id", "left_semi")
+        dirty_cmds = eligible.join(dirty, UNIT, "left_semi")
+        dirty_open = fold_opening.join(dirty, UNIT, "left_semi")
         refolded = _run_fold(_fold_input(dirty_cmds.join(caps, "seq", "left"), dirty_open), n)
         pieces.append((rounds, dirty, refolded))
-        changes = (changes.join(dirty, "product_id", "left_anti")
+        changes = (changes.join(dirty, UNIT, "left_anti")
                    .unionByName(target_changes(refolded)).checkpoint())
-        logger.info("capacity round %d: re-folded changed products in %.2fs", rounds,
+        logger.info("capacity round %d: re-folded changed units in %.2fs", rounds,
                  time.perf_counter() - started)
         rounds += 1
     if not pieces:
@@ -269,20 +273,21 @@ def _settle_capacity(eligible: DataFrame, fold_opening: DataFrame, opening: Data
     for r, dirty, _ in pieces:
         tagged = dirty.withColumn("round", F.lit(r))
         latest = tagged if latest is None else latest.unionByName(tagged)
-    latest = latest.groupBy("product_id").agg(F.max("round").alias("round")).checkpoint()
-    settled = base.join(latest.select("product_id"), "product_id", "left_anti")
+    latest = latest.groupBy(*UNIT).agg(F.max("round").alias("round")).checkpoint()
+    settled = base.join(latest.select(*UNIT), UNIT, "left_anti")
     for r, _, refolded in pieces:
-        owners = latest.where(F.col("round") == r).select("product_id")
-        settled = settled.unionByName(refolded.join(owners, "product_id", "left_semi"))
+        owners = latest.where(F.col("round") == r).select(*UNIT)
+        settled = settled.unionByName(refolded.join(owners, UNIT, "left_semi"))
     return settled.checkpoint(), rounds
 
 
 def apply_commands(commands: DataFrame, opening: DataFrame, cells: DataFrame,
                    products: DataFrame, partitions: int | None = None,
-                   already_distinct: bool = False) -> StockRun:
+                   already_distinct: bool = False, busy: int = BUSY_PRODUCT) -> StockRun:
     """Apply a command feed to opening balances; see the module docstring for the plan.
 
-    ``opening`` needs id, cell_id, product_id, quantity and placed_at.
+    ``opening`` needs id, cell_id, product_id, quantity and placed_at.  Products with more than
+    ``busy`` commands are split into groups of cells where they can be.
     """
     spark = commands.sparkSession
     checkpoint_dir(spark)
@@ -294,11 +299,12 @@ def apply_commands(commands: DataFrame, opening: DataFrame, cells: DataFrame,
 
     static_rejects = judged.where(F.col("static_reason").isNotNull())
     eligible = judged.where(F.col("static_reason").isNull())
-    checked = eligible.where(F.col("kind") == "MOVE_CHECKED").select(
-        "seq", "product_id", "to_cell_id", "quantity", "target_capacity")
     opening = opening.select("id", "cell_id", "product_id", "quantity", "placed_at")
-    fold_products = eligible.select("product_id").distinct()
-    fold_opening = opening.join(fold_products, "product_id", "left_semi")
+    eligible, opening, any_checked = assign_units(eligible, opening, busy)
+    checked = eligible.where(F.col("kind") == "MOVE_CHECKED").select(
+        "seq", *UNIT, "to_cell_id", "quantity", "target_capacity")
+    fold_units = eligible.select(*UNIT).distinct()
+    fold_opening = opening.join(fold_units, UNIT, "left_semi")
 
     # First guess: each checked move against its target's opening content.  The
     # fixed-point rounds then only correct the moves that earlier changes flip.
@@ -313,7 +319,7 @@ def apply_commands(commands: DataFrame, opening: DataFrame, cells: DataFrame,
     logger.info("first fold in %.2fs", time.perf_counter() - started)
     rounds = 1
 
-    if checked.limit(1).count() > 0:
+    if any_checked:
         folded, rounds = _settle_capacity(eligible, fold_opening, opening, checked, caps,
                                           folded, n)
 
@@ -329,7 +335,7 @@ def apply_commands(commands: DataFrame, opening: DataFrame, cells: DataFrame,
     log = folded.where(F.col("rec") == SF.LOG).select(
         "seq", "sub", F.col("kind").alias("type"), "product_id", "cell_id", "to_cell_id",
         "quantity", "user_id", "ts")
-    untouched = opening.join(fold_products, "product_id", "left_anti").select(
+    untouched = opening.join(fold_units, UNIT, "left_anti").select(
         "cell_id", "product_id", "quantity", "placed_at", F.col("id").alias("balance_id"))
     balances = untouched.unionByName(folded.where(F.col("rec") == SF.BALANCE).select(
         "cell_id", "product_id", "quantity", "placed_at", "balance_id"))

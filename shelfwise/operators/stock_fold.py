@@ -1,15 +1,16 @@
-"""Sequential application of stock commands, one product at a time.
+"""Sequential application of stock commands, one unit of stock at a time.
 
 Guards such as "take no more than the balance holds" depend on every earlier
 command for the same balance, so they are a fold, not a prefix sum: with 5 in
-stock, "take 8, take 3" rejects the first and accepts the second.  Every
-command touches one product, so products fold independently.
+stock, "take 8, take 3" rejects the first and accepts the second.  A unit is a
+product, or some of its cells if no command reaches from them to its other
+cells, so units fold independently.
 
 ``fold_partitions`` is the body of a ``mapInArrow`` over rows that Spark has
-hash-partitioned by product and sorted by (product_id, row kind, seq): the
-opening balances of a product come first, then its commands in seq order.  The
-fold streams through the Arrow batches and keeps only the current product's
-balances in memory, so a product with a very long command history needs memory
+hash-partitioned by unit and sorted by (product_id, unit, row kind, seq): the
+opening balances of a unit come first, then its commands in seq order.  The
+fold streams through the Arrow batches and keeps only the current unit's
+balances in memory, so a unit with a very long command history needs memory
 for its balances, not for its history.
 
 Only commands that passed the static checks (quantity, known cells and
@@ -29,26 +30,27 @@ OPENING, COMMAND = 0, 1
 # Record kinds of the fold output.
 VERDICT, LOG, BALANCE, DELTA = "V", "L", "B", "D"
 
-FOLD_INPUT_COLUMNS = ("product_id", "row_kind", "seq", "kind", "cell_id", "to_cell_id",
+FOLD_INPUT_COLUMNS = ("product_id", "unit", "row_kind", "seq", "kind", "cell_id", "to_cell_id",
                       "quantity", "ts", "user_id", "cap_ok", "placed_at", "balance_id")
 
 FOLD_OUTPUT_DDL = ("rec STRING, product_id BIGINT, seq BIGINT, sub BIGINT, kind STRING, "
                    "cell_id BIGINT, to_cell_id BIGINT, quantity BIGINT, ts TIMESTAMP_NTZ, "
                    "user_id BIGINT, reason STRING, placed_at TIMESTAMP_NTZ, balance_id BIGINT, "
-                   "available BIGINT")
+                   "available BIGINT, unit BIGINT")
 
 _ARROW = {"STRING": pa.string(), "BIGINT": pa.int64(), "TIMESTAMP_NTZ": pa.timestamp("us")}
 _OUT_SCHEMA = pa.schema([(name, _ARROW[kind]) for name, kind in
                          (column.split() for column in FOLD_OUTPUT_DDL.split(", "))])
 
 
-class _Product:
-    """Balances of one product: cell -> [quantity, placed_at, balance_id]."""
+class _Unit:
+    """Balances of one product in the unit's cells: cell -> [quantity, placed_at, balance_id]."""
 
-    __slots__ = ("pid", "bal", "cells", "total")
+    __slots__ = ("pid", "unit", "bal", "cells", "total")
 
-    def __init__(self, pid):
+    def __init__(self, pid, unit):
         self.pid = pid
+        self.unit = unit
         self.bal: dict[int, list] = {}
         self.cells: list[int] = []  # sorted cell ids holding a balance
         self.total = 0
@@ -77,19 +79,19 @@ class _Product:
         return b
 
 
-def _apply(p: _Product, seq, kind, cell, to_cell, qty, ts, user, cap_ok, out: list):
-    """Apply one command to product p; append output records to out."""
+def _apply(p: _Unit, seq, kind, cell, to_cell, qty, ts, user, cap_ok, out: list):
+    """Apply one command to unit p; append output records to out."""
 
     def verdict(reason, available=None):
         out.append((VERDICT, p.pid, seq, 0, kind, cell, to_cell, qty, ts, user, reason, None,
-                    None, available))
+                    None, available, p.unit))
 
     def log(sub, typ, c, t, q):
-        out.append((LOG, p.pid, seq, sub, typ, c, t, q, ts, user, None, None, None, None))
+        out.append((LOG, p.pid, seq, sub, typ, c, t, q, ts, user, None, None, None, None, p.unit))
 
     def delta(c, d):
         # Changes by zero count too: a shipment drops an empty balance that it passes.
-        out.append((DELTA, p.pid, seq, 0, kind, c, None, d, None, None, None, None, None, None))
+        out.append((DELTA, p.pid, seq, 0, kind, c, None, d, None, None, None, None, None, None, p.unit))
 
     if kind == "PUT":
         p.credit(cell, qty, ts)
@@ -169,28 +171,28 @@ def _apply(p: _Product, seq, kind, cell, to_cell, qty, ts, user, cap_ok, out: li
         verdict("unknown_kind")
 
 
-def _emit_balances(p: _Product, out: list):
+def _emit_balances(p: _Unit, out: list):
     for c in p.cells:
         q, placed, bid = p.bal[c]
         out.append((BALANCE, p.pid, None, 0, None, c, None, q, None, None, None, placed, bid,
-                    None))
+                    None, p.unit))
 
 
 def fold_partitions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """mapInArrow body: fold each product's sorted rows, streaming batch by batch.
+    """mapInArrow body: fold each unit's sorted rows, streaming batch by batch.
 
     Arrow keeps BIGINT values exact beside nulls, which pandas would turn into floats.
     """
-    current: _Product | None = None
+    current: _Unit | None = None
     for batch in batches:
         out: list = []
         cols = [batch.column(c).to_pylist() for c in FOLD_INPUT_COLUMNS]
-        for (pid, row_kind, seq, kind, cell, to_cell, qty, ts, user, cap_ok, placed,
+        for (pid, unit, row_kind, seq, kind, cell, to_cell, qty, ts, user, cap_ok, placed,
              bid) in zip(*cols):
-            if current is None or current.pid != pid:
+            if current is None or current.pid != pid or current.unit != unit:
                 if current is not None:
                     _emit_balances(current, out)
-                current = _Product(pid)
+                current = _Unit(pid, unit)
             if row_kind == OPENING:
                 current.add_opening(cell, qty, placed, bid)
             else:

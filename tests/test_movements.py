@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 
 from shelfwise.operators.movements import apply_commands
+from shelfwise.operators.stock_units import assign_units, linked_cells
 from shelfwise.schema import CELLS, COMMANDS, INVENTORY, PRODUCTS
 from tests.stock_model import apply_sequentially
 
@@ -77,3 +79,38 @@ def test_engine_equals_sequential_model(spark, scale):
     assert run.log.count() == len(log)
     accepted = sum(1 for v in verdicts.values() if v is None)
     assert 0 < accepted < len(verdicts)
+
+
+@pytest.mark.parametrize("kinds", [("TAKE",), ("PUT", "TAKE", "SET", "REMOVE", "MOVE", "MOVE_CHECKED"), None])
+def test_splitting_busy_products_changes_nothing(spark, kinds):
+    """Half of the feed is on one product whose cells fall into several groups."""
+    pick = random.Random(11)
+    cells = spark.createDataFrame([(c, 1, 1, c, 40, 0) for c in range(1, 41)], CELLS)
+    products = spark.createDataFrame([(p, f"p{p}", f"s{p}", None, "pcs") for p in range(1, 9)], PRODUCTS)
+    opening = spark.createDataFrame([(p * 100 + c, c, p, pick.randrange(12), T0) for p in range(1, 9)
+                                     for c in range(1, 41, pick.choice([1, 3]))], INVENTORY)
+    rows = []
+    for seq in range(3000):
+        kind = pick.choice(kinds or ("PUT", "TAKE", "MOVE", "MOVE_CHECKED", "SHIP"))
+        product, cell = pick.choice([1, pick.randrange(2, 9)]), pick.randrange(1, 41)
+        if kind == "SHIP" and product == 1:
+            kind = "PUT"
+        target = cell // 8 * 8 + pick.randrange(1, 8) if kind.startswith("MOVE") else None
+        rows.append((seq, T0, kind, product, cell, target, pick.randrange(0, 9), 1))
+    commands = spark.createDataFrame(rows, COMMANDS)
+    run = apply_commands(commands, opening, cells, products, busy=500)
+    bal, verdicts, log = apply_sequentially(_rows(commands), _rows(opening), {c: 40 for c in range(1, 41)},
+                                            set(range(1, 9)))
+    assert {(r.cell_id, r.product_id): r.quantity for r in run.balances.collect()} == {k: v[0] for k, v in bal.items()}
+    assert {r.seq: r.reason for r in run.verdicts.collect()} == verdicts
+    assert run.log.count() == len(log)
+    split = assign_units(commands.where("product_id = 1 AND kind <> 'SHIP'"), opening, busy=500)[0]
+    assert split.select("unit").distinct().count() > 4
+
+
+def test_linked_cells_form_groups_around_the_smallest(spark):
+    chain = [(1, c, c + 1) for c in range(10, 60)]
+    links = spark.createDataFrame([*chain, (1, 3, 90), (1, 90, 70), (1, 5, 5), (2, 12, 11), (2, 12, 11)],
+                                  "product_id long, a long, b long")
+    got = {(r.product_id, r.a): r.b for r in linked_cells(links).collect()}
+    assert got == {**{(1, c): 10 for c in range(11, 61)}, (1, 90): 3, (1, 70): 3, (2, 12): 11}
