@@ -14,7 +14,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shelfwise.session import new_run_dir
 
@@ -23,10 +23,19 @@ REVISIT_BYTES = 100
 SENT_DIGESTS = 100_000
 """Most repeated payloads whose list is sent to every executor; a longer one is joined by shuffle."""
 READ_BYTES, GAP_BYTES = 8 << 20, 64 << 10
+TASK_BYTES = 16 << 20
+"""Compressed records that one reading task fetches, about."""
 INDEX = ("page_id long, url string, payload_digest string, archive string, offset long, length long")
 RECORD = "page_id long, url string, payload binary, payload_bytes long, payload_digest string, record_type string, refers_to long"
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """The path with its scheme: one without a scheme lies on the file system that Spark writes to."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    default = hadoop.FileSystem.getDefaultUri(spark._jsparkSession.sessionState().newHadoopConf())
+    return hadoop.Path(path).makeQualified(default, hadoop.Path("/")).toString()
+
+
 def _storage(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub(r"^file:/+", "file:///", path) if ":" in path else f"file://{path}")
 
@@ -59,7 +68,7 @@ def write_archives(pages: DataFrame, folder: str | None = None, *, id: str = "pa
     names only archives of tasks that ended well.
     """
     spark = pages.sparkSession
-    folder = folder or new_run_dir(spark, "archives")
+    folder = full_path(spark, folder or new_run_dir(spark, "archives"))
     rows = pages.select(F.col(id).cast("long").alias("page_id"), F.col(url).alias("url"),
                         F.coalesce(F.col(html).cast("binary"), F.lit(b"")).alias("payload"))
     rows = rows.select("*", F.octet_length("payload").cast("long").alias("size"), F.sha2("payload", 256).alias("digest"))
@@ -115,8 +124,10 @@ def read_records(selected: DataFrame) -> DataFrame:
     """The archived records that rows of an index name.
 
     Records are sorted by archive and offset; those within ``GAP_BYTES`` of each other are fetched
-    in one read of up to ``READ_BYTES``.  A revisit has no payload, but its size and digest.
+    in one read of up to ``READ_BYTES``.  A revisit has no payload, but its size and digest.  The
+    number of tasks follows from the records' length, as the index itself is small.
     """
+    size = selected.agg(F.sum("length")).first()[0] or 0
     def read(batches):
         for batch in batches:
             places = list(zip(*(c.to_pylist() for c in batch.columns)))
@@ -137,5 +148,5 @@ def read_records(selected: DataFrame) -> DataFrame:
                     names=["page_id", "url", "payload", "payload_bytes", "payload_digest", "record_type", "refers_to"])
                 start = stop
 
-    return (selected.select("archive", "offset", "length").repartitionByRange("archive", "offset")
+    return (selected.select("archive", "offset", "length").repartitionByRange(1 + size // TASK_BYTES, "archive", "offset")
             .sortWithinPartitions("archive", "offset").mapInArrow(read, RECORD))

@@ -7,7 +7,7 @@ from fractions import Fraction
 
 from shelfwise.llm.mixing import mix_sources, source_targets, training_order
 from shelfwise.llm.url_filter import judge_urls
-from shelfwise.llm.warc import read_records, write_archives
+from shelfwise.llm.warc import full_path, read_records, write_archives
 
 RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("a.example.net", "/en/x", "block"), ("org", "", "allow")]
 URLS = ["http://x.net/", "http://net/a", "https://EXAMPLE.Net/en/1?x", "http://a.example.net/en/xy", "http://net", None, "",
@@ -56,6 +56,26 @@ def test_archive_round_trip(spark):
     assert read_records(write_archives(pages.limit(0))).count() == 0
 
 
+def test_archives_lie_where_spark_writes(spark):
+    assert full_path(spark, "/shared/a").startswith("file:/")
+    before = spark.conf.get("fs.defaultFS", None)
+    spark.conf.set("fs.defaultFS", "hdfs://storage:8020")
+    try:
+        assert full_path(spark, "/shared/a") == "hdfs://storage:8020/shared/a"
+        assert full_path(spark, "file:/shared/a").startswith("file:/")
+    finally:
+        spark.conf.set("fs.defaultFS", before) if before else spark.conf.unset("fs.defaultFS")
+
+
+def test_reading_tasks_follow_from_the_records_length(spark, monkeypatch):
+    monkeypatch.setattr("shelfwise.llm.warc.TASK_BYTES", 2000)
+    pages = spark.range(300).selectExpr("id page_id", "'u' url", "sha2(string(id), 512) html")
+    index = write_archives(pages)
+    read = read_records(index)
+    assert read.rdd.getNumPartitions() == 1 + index.groupBy().sum("length").first()[0] // 2000 > 20
+    assert {r.page_id for r in read.collect()} == set(range(300))
+
+
 def slow_targets(sizes):
     names = sorted([s for s in sizes if s is not None]) + [None] * (None in sizes)
     weight = {s: (5, 2, 1)[i % 3] for i, s in enumerate(names)}
