@@ -9,6 +9,8 @@ stream's own checkpoint folder makes the source resume where it stopped.
 from __future__ import annotations
 
 import datetime as dt
+import json
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,34 +55,26 @@ def _batch_folder(out: str, batch_id: int) -> str:
     return f"{out}/batches/batch={batch_id:012d}"
 
 
-def _committed_batches(spark: SparkSession, out: str) -> list[int]:
-    """Ids of batches whose commit is complete, in order."""
+def _manifests(spark: SparkSession, out: str) -> dict[int, dict]:
+    """The manifest of every batch whose commit is complete."""
     try:
-        listing = (spark.read.schema("manifest STRING").json(f"{out}/batches/*/_manifest")
-                   .select(F.input_file_name().alias("f")).distinct().collect())
+        found = (spark.read.schema("manifest STRING").json(f"{out}/batches/*/_manifest")
+                 .select("manifest", F.input_file_name().alias("file")).collect())
     except AnalysisException:
-        return []
-    ids = []
-    for r in listing:
-        part = [p for p in r.f.split("/") if p.startswith("batch=")]
-        if part:
-            ids.append(int(part[0].split("=")[1]))
-    return sorted(set(ids))
+        return {}
+    return {int(re.search(r"/batch=(\d+)/", r.file)[1]): json.loads(r.manifest) for r in found}
+
+
+def _committed_batches(spark: SparkSession, out: str) -> list[int]:
+    """Ids of batches whose commit is complete, in order."""
+    return sorted(_manifests(spark, out))
 
 
 def _read_batches(spark: SparkSession, out: str, name: str) -> DataFrame | None:
-    done = _committed_batches(spark, out)
-    frames = []
-    for b in done:
-        m = read_manifest(spark, _batch_folder(out, b))
-        if m is not None and name in m.get("tables", {}):
-            frames.append(spark.read.parquet(f"{m['data']}/{name}"))
-    if not frames:
-        return None
-    df = frames[0]
-    for f in frames[1:]:
-        df = df.unionByName(f)
-    return df
+    """One table of all committed batches, as a single scan however many there are."""
+    paths = [f"{m['data']}/{name}" for _, m in sorted(_manifests(spark, out).items())
+             if name in m.get("tables", {})]
+    return spark.read.parquet(*paths) if paths else None
 
 
 # ------------------------------------------------------------ stock stream

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shelfwise.operators.movements import apply_commands
 from shelfwise.operators.reports import daily_movement_summary
 from shelfwise.sources.requests import ingest_requests
+from shelfwise.sources.snapshots import commit
 from shelfwise.streaming import jobs as J
 
 
@@ -131,3 +132,13 @@ def test_repeated_seq_in_a_later_batch_is_ignored(spark, tiny):
     want = apply_commands(_read(spark, tiny, "commands"), tables[0], tables[1], tables[2]).balances
     key = lambda r: (r.cell_id, r.product_id, r.quantity, r.placed_at)
     assert sorted(map(key, got.collect())) == sorted(map(key, want.collect()))
+
+
+def test_results_of_many_batches_are_one_scan(spark, scratch_dir):
+    for batch in range(12):
+        commit(spark, J._batch_folder(scratch_dir, batch), {"totals": spark.range(batch, batch + 1)})
+    plan = J._read_batches(spark, scratch_dir, "totals")
+    assert sorted(r.id for r in plan.collect()) == list(range(12))
+    text = plan._jdf.queryExecution().executedPlan().toString()
+    assert "Union" not in text and text.count("FileScan") == 1
+    assert J._read_batches(spark, scratch_dir, "commands") is None
