@@ -100,3 +100,16 @@ def test_created_and_deleted_rows_affect_later_requests(spark, tiny, scratch_dir
     got = [(r.reason, r.status_code) for r in run_process_api_requests(spark, scratch_dir).orderBy("request_id").collect()]
     assert got == [("unknown_product", 404), (None, 201), (None, 201), (None, 200), (None, 200), ("unknown_cell", 404),
                    (None, 200), ("not_found", 404)]
+
+
+def test_refusals_along_a_long_chain_of_accounts(spark):
+    from shelfwise.operators.site import create_accounts
+    from shelfwise.schema import REQUESTS, USERS
+
+    users = spark.createDataFrame([(1, "root", "x", "admin", "Root")], USERS)
+    # Made-up requests: nobody is account 99, so each next account lacks its creator, one round after the other.
+    rows = [(i, dt.datetime(2026, 1, 1), "POST", "/api/users", str(i - 1),
+             f'{{"login": "made-up-{i}", "password": "made-up", "full_name": "n", "role": "admin"}}') for i in range(100, 118)]
+    accounts = create_accounts(spark.createDataFrame(rows, REQUESTS), users)
+    assert {r.reason for r in accounts.verdicts.collect()} == {"unknown_user"}
+    assert [r.id for r in accounts.remaining().collect()] == [1]
