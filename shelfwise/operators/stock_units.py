@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.session import round_result
+
 BUSY_PRODUCT = 10_000
 """Commands from which on a product with moves is worth splitting; the results are the same."""
 
@@ -70,15 +72,16 @@ def linked_cells(links: DataFrame) -> DataFrame:
     def state(rows: DataFrame):
         return rows.agg(F.count("*"), F.sum(F.xxhash64("product_id", "a", "b").cast("decimal(38,0)"))).first()
 
-    links = tidy(links).checkpoint()
+    links = round_result(tidy(links))
     before, now = None, state(links)
     while now != before:
         both = links.unionByName(links.select("product_id", F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy(*at).agg(F.least(F.min("b"), F.first("a")).alias("m"))
+        last = links
         links = tidy(both.join(least, at).where("b > a").select("product_id", F.col("b").alias("a"),
                                                                 F.col("m").alias("b")))
         least = links.groupBy(*at).agg(F.min("b").alias("m"))
-        links = tidy(links.join(least, at).select("product_id", F.col("b").alias("a"), F.col("m").alias("b"))
-                     .unionByName(least.select("product_id", "a", F.col("m").alias("b")))).checkpoint()
+        links = round_result(tidy(links.join(least, at).select("product_id", F.col("b").alias("a"), F.col("m").alias("b"))
+                                  .unionByName(least.select("product_id", "a", F.col("m").alias("b")))), last)
         before, now = now, state(links)
-    return links
+    return links.unpersist()
