@@ -23,11 +23,13 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
+from shelfwise.session import checkpoint_dir
+
 FOLDS = 5
 SMOOTHING = 1.0
 
@@ -38,99 +40,69 @@ def normalize_name(names: pd.Series) -> pd.Series:
     return names.map(lambda s: None if s is None else unicodedata.normalize("NFKC", s).casefold())
 
 
-def name_tokens(products: DataFrame) -> DataFrame:
-    """id, token: features of the normalised name.
+def name_tokens(name: Column) -> Column:
+    """Features of a name, as an array that may repeat words.
 
     The words (runs of letters; sizes and numbers are dropped as noise), the
     head word marked as such, and the first two words as a phrase: product
     names lead with what the product is.
     """
-    norm = normalize_name(F.col("name"))
-    words = F.filter(F.split(F.trim(F.regexp_replace(norm, r"[^\p{L}]+", " ")), " "),
+    words = F.filter(F.split(F.trim(F.regexp_replace(normalize_name(name), r"[^\p{L}]+", " ")), " "),
                      lambda w: F.length(w) > 0)
-    features = F.concat(
+    none = F.array().cast("array<string>")
+    return F.coalesce(F.concat(
         words,
-        F.when(F.size(words) > 0, F.array(F.concat(F.lit("^"), words[0])))
-        .otherwise(F.array().cast("array<string>")),
-        F.when(F.size(words) > 1, F.array(F.concat(F.lit("^"), words[0], F.lit(" "), words[1])))
-        .otherwise(F.array().cast("array<string>")))
-    return products.select("id", F.explode(features).alias("token"))
+        F.when(F.size(words) > 0, F.array(F.concat(F.lit("^"), words[0]))).otherwise(none),
+        F.when(F.size(words) > 1, F.array(F.concat(F.lit("^"), words[0], F.lit(" "), words[1]))).otherwise(none)), none)
 
 
 def predict_categories(products: DataFrame, categories: DataFrame,
                        folds: int = FOLDS, alpha: float = SMOOTHING) -> DataFrame:
-    """id, predicted_category_id, labelled (whether the product had a valid category)."""
-    valid = categories.select(F.col("id").alias("category_id"))
-    labelled = products.select("id", "category_id").join(valid, "category_id", "left_semi")
+    """id, predicted_category_id, labelled (whether the product had a valid category).
+
+    A product carries its label, fold and number of tokens along, so that products are joined with
+    the counts of tokens and categories only, never with each other by id.
+    """
+    checkpoint_dir(products.sparkSession)
+    valid = categories.select(F.col("id").alias("label")).distinct()
     fold = F.pmod(F.xxhash64("id"), F.lit(folds)).cast("int")
-    items = (products.select("id")
-             .join(labelled.withColumnRenamed("category_id", "label"), "id", "left")
-             .withColumn("fold", F.when(F.col("label").isNotNull(), fold).otherwise(F.lit(-1))))
-    tokens = name_tokens(products).join(items, "id")
+    items = (products.select("id", F.col("category_id").alias("_category"), name_tokens(F.col("name")).alias("tokens"))
+             .join(valid, F.col("_category") == F.col("label"), "left")
+             .select("id", "label", F.when(F.col("label").isNotNull(), fold).otherwise(F.lit(-1)).alias("model"),
+                     F.size("tokens").alias("n_tok"), "tokens").checkpoint())
+    tokens = items.select("id", "label", "model", "n_tok", F.explode("tokens").alias("token"))
 
-    train = tokens.where(F.col("label").isNotNull())
     vocab = tokens.select("token").distinct().count()
-    by_fold = train.groupBy("token", "label", "fold").agg(F.count(F.lit(1)).alias("n"))
-    token_cat = by_fold.groupBy("token", "label").agg(F.sum("n").alias("n_all"))
-    docs = items.where(F.col("label").isNotNull()).groupBy("label", "fold").agg(
-        F.count(F.lit(1)).alias("docs"))
-    words = train.groupBy("label", "fold").agg(F.count(F.lit(1)).alias("words"))
-    fold_ids = F.explode(F.sequence(F.lit(-1), F.lit(folds - 1))).alias("model")
+    by_fold = (tokens.where(F.col("label").isNotNull()).groupBy("token", "label", F.col("model").alias("fold"))
+               .agg(F.count(F.lit(1)).alias("n")).checkpoint())
+    models = F.explode(F.sequence(F.lit(-1), F.lit(folds - 1))).alias("model")
     # Per (model, category): documents and words outside the model's held-out fold.
-    cat_stats = (docs.join(words, ["label", "fold"], "full")
-                 .select("label", "fold", F.coalesce("docs", F.lit(0)).alias("docs"),
-                         F.coalesce("words", F.lit(0)).alias("words"))
-                 .select("*", fold_ids)
-                 .where(F.col("fold") != F.col("model"))
-                 .groupBy("model", "label").agg(F.sum("docs").alias("docs"),
-                                                F.sum("words").alias("words")))
+    cat_stats = (items.where(F.col("label").isNotNull()).groupBy("label", F.col("model").alias("fold"))
+                 .agg(F.count(F.lit(1)).alias("docs"), F.sum("n_tok").alias("words"))
+                 .select("*", models).where(F.col("fold") != F.col("model"))
+                 .groupBy("model", "label").agg(F.sum("docs").alias("docs"), F.sum("words").alias("words")))
     total_docs = cat_stats.groupBy("model").agg(F.sum("docs").alias("all_docs"))
     cat_stats = (cat_stats.join(total_docs, "model")
-                 .withColumn("log_prior", F.log(F.col("docs") / F.col("all_docs")))
-                 .withColumn("log_floor", F.log(F.lit(alpha) / (F.col("words")
-                                                                + F.lit(alpha * vocab))))
-                 .where(F.col("docs") > 0))
+                 .select("model", F.col("label").alias("category"), F.log(F.col("docs") / F.col("all_docs")).alias("log_prior"),
+                         F.log(F.lit(alpha) / (F.col("words") + F.lit(alpha * vocab))).alias("log_floor"))
+                 .checkpoint())
+    floor = F.col("log_prior") + F.col("n_tok") * F.col("log_floor")
 
     # Shared-token candidates: a product meets only categories that share a token.
-    held = by_fold.select(F.col("token").alias("h_token"), F.col("label").alias("h_label"),
-                          F.col("fold").alias("h_fold"), F.col("n").alias("n_held"))
-    p_tokens = tokens.select("id", "token", F.col("fold").alias("model"))
-    n_tokens = p_tokens.groupBy("id", "model").agg(F.count(F.lit(1)).alias("n_tok"))
-    hits = (p_tokens.join(token_cat, "token")
-            .join(held, (F.col("token") == F.col("h_token")) & (F.col("label") == F.col("h_label"))
-                  & (F.col("model") == F.col("h_fold")), "left")
-            .select("id", "model", "label",
-                    (F.col("n_all") - F.coalesce("n_held", F.lit(0))).alias("n"))
-            .where(F.col("n") > 0)
-            .groupBy("id", "model", "label")
-            .agg(F.sum(F.log((F.col("n") + F.lit(alpha)) / F.lit(alpha))).alias("bonus")))
-    shared = (hits.join(n_tokens, ["id", "model"]).join(cat_stats, ["model", "label"])
-              .select("id", "label", (F.col("log_prior") + F.col("n_tok") * F.col("log_floor")
-                                      + F.col("bonus")).alias("score")))
-    # Floor-only candidates: best category by prior and floor, per (model, n_tok).
-    counts = n_tokens.select("model", "n_tok").distinct()
-    floor_scores = (counts.join(cat_stats, "model")
-                    .select("model", "n_tok", "label",
-                            (F.col("log_prior") + F.col("n_tok") * F.col("log_floor"))
-                            .alias("score")))
-    best_floor = (floor_scores.groupBy("model", "n_tok")
-                  .agg(F.max_by(F.struct("score", (-F.col("label")).alias("neg")),
-                                F.struct("score", (-F.col("label")).alias("neg"))).alias("b"))
-                  .select("model", "n_tok", F.col("b.score").alias("score"),
-                          (-F.col("b.neg")).alias("label")))
-    floor_only = n_tokens.join(best_floor, ["model", "n_tok"]).select("id", "label", "score")
-    # Products with no token at all get the prior of the full model.
-    no_tokens = items.join(n_tokens.select("id"), "id", "left_anti").select(
-        "id", F.col("fold").alias("model"))
-    prior_best = (cat_stats.groupBy("model")
-                  .agg(F.max_by(F.struct("log_prior", (-F.col("label")).alias("neg")),
-                                F.struct("log_prior", (-F.col("label")).alias("neg"))).alias("b"))
-                  .select("model", (-F.col("b.neg")).alias("label"),
-                          F.col("b.log_prior").alias("score")))
-    empty = no_tokens.join(prior_best, "model").select("id", "label", "score")
-    candidates = shared.unionByName(floor_only).unionByName(empty)
-    best = (candidates.groupBy("id")
-            .agg(F.max_by("label", F.struct("score", (-F.col("label")))).alias("predicted")))
-    return (items.join(best, "id", "left")
+    counts = (by_fold.select("token", F.col("label").alias("category"), "fold", "n", models)
+              .where(F.col("fold") != F.col("model"))
+              .groupBy("model", "token", "category").agg(F.sum("n").alias("n")))
+    product = ["id", "label", "model", "n_tok"]
+    shared = (tokens.join(counts, ["model", "token"]).groupBy(*product, "category")
+              .agg(F.sum(F.log((F.col("n") + F.lit(alpha)) / F.lit(alpha))).alias("bonus"))
+              .join(cat_stats, ["model", "category"])
+              .select("id", "label", "category", (floor + F.col("bonus")).alias("score")))
+    # All other categories score by prior and floor alone: the best one per (model, n_tok) stands for them.
+    order = F.struct("score", -F.col("category"))
+    best_floor = (items.select("model", "n_tok").distinct().join(cat_stats, "model")
+                  .select("model", "n_tok", "category", floor.alias("score"))
+                  .groupBy("model", "n_tok").agg(F.max_by("category", order).alias("category"), F.max("score").alias("score")))
+    floor_only = items.join(best_floor, ["model", "n_tok"], "left").select("id", "label", "category", "score")
+    return (shared.unionByName(floor_only).groupBy("id", "label").agg(F.max_by("category", order).alias("predicted"))
             .select("id", F.col("predicted").cast("bigint").alias("predicted_category_id"),
                     F.col("label").isNotNull().alias("labelled"), "label"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import unicodedata
 
 from pyspark.sql import functions as F
@@ -37,3 +38,11 @@ def test_surface_variants_get_the_same_prediction(spark, sf001):
             for r in predict_categories(extended, categories).collect()}
     for i, r in enumerate(sample):
         assert pred[10 ** 9 + i] == pred[r.id]
+
+
+def test_products_are_never_joined_with_each_other(spark, sf001, capsys):
+    read = lambda name: spark.read.parquet(f"{sf001}/{name}.parquet")
+    predict_categories(read("products"), read("categories")).explain()
+    plan = capsys.readouterr().out
+    # Such a join may send all products to the driver to be broadcast.
+    assert "Join [" in plan and not re.search(r"Join \[id#", plan)
