@@ -69,7 +69,8 @@ def export_inventory_csv(spark: SparkSession, inventory: DataFrame, products: Da
     lines = header.unionByName(inventory_csv_lines(inventory, products, cells, zones))
     ordered = lines.orderBy("_h", "_k1", "_k2").select("c1", "c2", "c3", "c4", "c5")
     data = _write_csv(spark, folder, ordered.checkpoint().coalesce(1))
-    return read_inventory_csv(spark, data)
+    texts = products.select("name").unionAll(products.select("sku")).unionAll(zones.select("name"))
+    return read_inventory_csv(spark, data, not texts.where(F.col("name").rlike(r"[\r\n]")).isEmpty())
 
 
 def _write_csv(spark: SparkSession, folder: str, df: DataFrame) -> str:
@@ -79,10 +80,13 @@ def _write_csv(spark: SparkSession, folder: str, df: DataFrame) -> str:
     return f"{data}/inventory_csv"
 
 
-def read_inventory_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read an exported stock CSV back into typed columns (empty text stays empty)."""
+def read_inventory_csv(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
+    """Read an exported stock CSV back into typed columns (empty text stays empty).
+
+    Many tasks share the file if no text in it has ``line_breaks``; else one task has to read it all.
+    """
     raw = (spark.read.schema(CSV_READ_SCHEMA)
-           .options(sep=";", quote='"', escape='"', header="true", multiLine="true",
+           .options(sep=";", quote='"', escape='"', header="true", multiLine=line_breaks,
                     encoding="UTF-8", ignoreLeadingWhiteSpace="false",
                     ignoreTrailingWhiteSpace="false")
            .csv(path))

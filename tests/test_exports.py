@@ -51,6 +51,21 @@ def test_inventory_csv_keeps_its_order_over_many_sorted_parts(spark, sf001):
     assert [(line[0].encode(), int(line[2]), line[1]) for line in lines] == [(n, q, s or "") for n, _, q, s in want]
 
 
+def test_inventory_csv_is_read_back_by_many_tasks_unless_texts_have_line_breaks(spark):
+    zones = spark.createDataFrame([(1, "A", None)], ZONES)
+    cells = spark.createDataFrame([(10, 1, 2, 3, 50, 0)], CELLS)
+    inventory = spark.createDataFrame([(i, 10, 1, i, T) for i in range(2000)], INVENTORY)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        for name, split in (("Made-up; name", True), ("Made-up\nname", False)):
+            products = spark.createDataFrame([(1, name, "P-1", None, "pack")], PRODUCTS)
+            back = export_inventory_csv(spark, inventory, products, cells, zones, tempfile.mkdtemp(prefix="csv-"))
+            assert (back.rdd.getNumPartitions() > 1) == split
+            assert sorted((r.product_name, r.total_quantity) for r in back.collect()) == [(name, i) for i in range(2000)]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_operations_json_keeps_nulls_and_round_trips(spark, sf001):
     ops = spark.read.schema(OPERATIONS).parquet(f"{sf001}/operations.parquet")
     folder = tempfile.mkdtemp(prefix="json-")
