@@ -60,7 +60,6 @@ def replay_service(requests: DataFrame, tables: dict[str, DataFrame]) -> Service
     as it was at the start.
     """
     accounts = settle_accounts(requests, tables["users"], named_by_request=False)
-    accounts.rows = accounts.rows.checkpoint()
     auth = authorize_requests(requests, accounts.rows).checkpoint()
     allowed = requests.join(auth.where("verdict = 'allowed'").select("request_id"), "request_id", "left_semi").checkpoint()
 
@@ -78,8 +77,9 @@ def replay_service(requests: DataFrame, tables: dict[str, DataFrame]) -> Service
     seen = {n: t.rows for n, t in timelines.items()} | {
         "operations": log, "inventory": balance_lifetimes(tables["inventory"], stock.changes)}
     assert set(LOOKUP_ENTITIES) <= set(seen)
-    lookups = lookup_by_key(allowed, seen)
-    history = answer_history_requests(allowed, tables["operations"])
+    # Each family is answered on its own: one plan of them all takes the driver hundreds of megabytes to compile.
+    lookups = lookup_by_key(allowed, seen).checkpoint()
+    history = answer_history_requests(allowed, tables["operations"]).checkpoint()
 
     route = F.when(F.col("route") == "/api/users/register", "register").otherwise(F.regexp_extract("route", r"^/api/(\w+)", 1))
     changed = None

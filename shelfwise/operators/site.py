@@ -53,7 +53,6 @@ def replay_site(requests: DataFrame, users: DataFrame, zones: DataFrame) -> Site
     """Replay the log of a site that starts without cells, products and stock."""
     spark = requests.sparkSession
     accounts = create_accounts(requests, users)
-    accounts.rows = accounts.rows.checkpoint()
     auth = authorize_requests(requests, accounts.rows).checkpoint()
     allowed = requests.join(auth.where("verdict = 'allowed'").select("request_id"), "request_id", "left_semi")
     made = on_routes(allowed, SITE_ROUTES).checkpoint()
