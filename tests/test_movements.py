@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pyarrow as pa
 import pytest
 
+from shelfwise.operators import stock_fold
 from shelfwise.operators.movements import apply_commands
 from shelfwise.operators.stock_units import assign_units, linked_cells
 from shelfwise.schema import CELLS, COMMANDS, INVENTORY, PRODUCTS
@@ -114,3 +116,23 @@ def test_linked_cells_form_groups_around_the_smallest(spark):
                                   "product_id long, a long, b long")
     got = {(r.product_id, r.a): r.b for r in linked_cells(links).collect()}
     assert got == {**{(1, c): 10 for c in range(11, 61)}, (1, 90): 3, (1, 70): 3, (2, 12): 11}
+
+
+def test_fold_of_a_product_that_spans_batches():
+    big, long, when = (1 << 60) + 1, pa.int64(), pa.timestamp("us")
+    types = [long, long, pa.int32(), long, pa.string(), long, long, long, when, long, pa.bool_(), when, long]
+    rows = [(1, 0, 0, None, None, 7, None, 5, None, None, None, T0, 3),
+            (1, 0, 1, big, "MOVE_CHECKED", 7, 8, 2, T0, None, True, None, None),
+            (1, 0, 1, big + 1, "SHIP", None, None, 4, None, 9, None, None, None),
+            (1, 0, 1, big + 2, "TAKE", 7, None, 1, None, 9, None, None, None)]
+
+    def batch(part):
+        return pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(zip(*part), types)],
+                                          names=list(stock_fold.FOLD_INPUT_COLUMNS))
+
+    out = pa.Table.from_batches(stock_fold.fold_partitions(iter([batch(rows[:2]), batch(rows[2:])]))).to_pylist()
+    got = {(r["rec"], r["seq"], r["sub"], r["cell_id"], r["quantity"], r["change"], r["reason"], r["user_id"]) for r in out}
+    assert got == {("V", big, 0, 7, 2, -2, None, None), ("L", big + 1, 0, 7, 3, -3, None, 9), ("L", big + 1, 1, 8, 1, -1, None, 9),
+                   ("V", big + 1, 0, None, 4, None, None, 9), ("V", big + 2, 0, 7, 1, None, "no_stock_row", 9),
+                   ("B", None, None, 8, 1, None, None, None)}
+    assert [r["placed_at"] for r in out if r["rec"] == "B"] == [T0]
