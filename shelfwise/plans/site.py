@@ -10,7 +10,7 @@ from shelfwise.operators.site import create_accounts, replay_site
 from shelfwise.operators.timeline import CREATE
 from shelfwise.plans.stock import BALANCE_COLUMNS, new_log_rows
 from shelfwise.schema import OPERATIONS
-from shelfwise.session import checkpoint_dir, output_root
+from shelfwise.session import checkpoint_dir, output_root, small_broadcasts
 from shelfwise.sources.snapshots import commit, read_committed, read_manifest, source_fingerprint
 from shelfwise.sources.tables import empty_table, scan_table
 
@@ -44,11 +44,12 @@ def run_replay_site_log(spark: SparkSession, root: str) -> DataFrame:
     checkpoint_dir(spark)
     folder = f"{output_root(spark)}/site/replay-{source_fingerprint(spark, root)}"
     if read_manifest(spark, folder) is None:
-        run = replay_site(*[scan_table(spark, root, n) for n in ("site_requests", "users", "zones")])
-        balances = run.stock.balances.select(*BALANCE_COLUMNS).checkpoint()
-        cells = run.cells.remaining().withColumn("current_fill", F.lit(0).cast("long"))
-        commit(spark, folder, {
-            "inventory": balances, "users": run.accounts.remaining(), "cells": recompute_cell_fill(cells, balances),
-            "products": run.products.remaining(), "answers": run.answers,
-            "operations": new_log_rows(run.stock.log, empty_table(spark, OPERATIONS)).drop("op_date")})
+        with small_broadcasts(spark):
+            run = replay_site(*[scan_table(spark, root, n) for n in ("site_requests", "users", "zones")])
+            balances = run.stock.balances.select(*BALANCE_COLUMNS).checkpoint()
+            cells = run.cells.remaining().withColumn("current_fill", F.lit(0).cast("long"))
+            commit(spark, folder, {
+                "inventory": balances, "users": run.accounts.remaining(), "cells": recompute_cell_fill(cells, balances),
+                "products": run.products.remaining(), "answers": run.answers,
+                "operations": new_log_rows(run.stock.log, empty_table(spark, OPERATIONS)).drop("op_date")})
     return read_committed(spark, folder, "inventory")
