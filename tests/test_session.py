@@ -8,19 +8,18 @@ from shelfwise.session import BROADCAST_CONF as LIMIT
 from shelfwise.session import small_broadcasts
 
 
-def _joined(spark):
-    """A join whose smaller side takes 800 kB, and its plan."""
-    left, right = spark.range(1_000_000), spark.range(100_000)
-    return left.join(right, "id")._jdf.queryExecution().executedPlan().toString()
+def test_tables_over_the_limit_are_shuffled(spark, capsys):
+    def broadcasts():
+        """Whether a join whose smaller side takes 800 kB broadcasts it."""
+        spark.range(1_000_000).join(spark.range(100_000), "id").explain()
+        return "BroadcastHashJoin" in capsys.readouterr().out
 
-
-def test_tables_over_the_limit_are_shuffled(spark):
     before = spark.conf.get(LIMIT)
-    assert "BroadcastHashJoin" in _joined(spark)
+    assert broadcasts()
     with small_broadcasts(spark, 500_000):
-        assert "BroadcastHashJoin" not in _joined(spark)
+        assert not broadcasts()
     with small_broadcasts(spark, 1_000_000):
-        assert "BroadcastHashJoin" in _joined(spark)
+        assert broadcasts()
     assert spark.conf.get(LIMIT) == before
 
 
@@ -35,7 +34,7 @@ def test_a_lower_limit_of_the_session_stays(spark, own):
         spark.conf.set(LIMIT, before)
 
 
-def test_the_site_replay_broadcasts_small_tables_only(spark, tiny, monkeypatch):
+def test_the_site_replay_broadcasts_small_tables_only(spark, monkeypatch):
     from shelfwise.plans import site
 
     seen = []
@@ -45,7 +44,8 @@ def test_the_site_replay_broadcasts_small_tables_only(spark, tiny, monkeypatch):
         raise InterruptedError
 
     monkeypatch.setattr(site, "replay_site", replay)
-    monkeypatch.setattr(site, "read_manifest", lambda *_: None)
+    for name in ("read_manifest", "scan_table", "source_fingerprint"):
+        monkeypatch.setattr(site, name, lambda *_: None)
     with pytest.raises(InterruptedError):
-        site.run_replay_site_log(spark, tiny)
+        site.run_replay_site_log(spark, "no-such-folder")
     assert seen == [1 << 20]
