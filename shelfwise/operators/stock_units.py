@@ -39,17 +39,21 @@ def assign_units(commands: DataFrame, opening: DataFrame,
         whole = F.lit(0).cast("bigint")
         return _with_unit(commands, whole), _with_unit(opening, whole), bool(any_of.checked)
 
-    split = feed.where(splits).select("product_id", F.lit(True).alias("_split"))
+    # Few products can have that many commands.
+    split = F.broadcast(feed.where(splits).select("product_id", F.lit(True).alias("_split")).checkpoint())
     links = commands.where(_MOVES).join(split, "product_id", "left_semi").select(
         "product_id", F.col("cell_id").alias("a"), F.col("to_cell_id").alias("b"))
-    groups = linked_cells(links).select("product_id", F.col("a").alias("cell_id"), F.col("b").alias("_first"))
+    linked = linked_cells(links)
+    groups = linked.select("product_id", F.col("a").alias("cell_id"), F.col("b").alias("_first"))
 
     def place(rows: DataFrame) -> DataFrame:
         unit = F.when(F.col("_split"), F.coalesce("_first", "cell_id")).otherwise(F.lit(0))
         return _with_unit(rows.join(split, "product_id", "left").join(groups, ["product_id", "cell_id"], "left"),
                           unit).drop("_split", "_first")
 
-    return place(commands), place(opening), bool(any_of.checked)
+    placed = place(commands).checkpoint(), place(opening).checkpoint()
+    linked.unpersist()
+    return *placed, bool(any_of.checked)
 
 
 def _with_unit(rows: DataFrame, unit: Column) -> DataFrame:
@@ -61,7 +65,7 @@ def linked_cells(links: DataFrame) -> DataFrame:
 
     Links are rewired until each group is a star around its smallest cell: first a cell's larger
     neighbours, then its smaller ones are linked to the smallest of them.  The number of passes
-    grows with the logarithm of the cells, not with the length of a chain of moves.
+    grows with the logarithm of the cells, not with the length of a chain of moves.  The result is cached.
     """
     at = ["product_id", "a"]
 
@@ -84,4 +88,4 @@ def linked_cells(links: DataFrame) -> DataFrame:
         links = round_result(tidy(links.join(least, at).select("product_id", F.col("b").alias("a"), F.col("m").alias("b"))
                                   .unionByName(least.select("product_id", "a", F.col("m").alias("b")))), last)
         before, now = now, state(links)
-    return links.unpersist()
+    return links

@@ -56,11 +56,11 @@ def commit_stock_run(spark: SparkSession, folder: str, run: StockRun, opening: D
     new_inventory = kept.unionByName(fresh).select(
         F.col("balance_id").alias("id"), "cell_id", "product_id", "quantity", "placed_at")
     new_cells = recompute_cell_fill(cells, balances, touched=run.touched_cells)
-    verdicts = run.verdicts
     manifest_extra = {"rounds": run.rounds, "run_time": run_time.isoformat()}
     commit(spark, folder, {
         "inventory": new_inventory, "cells": new_cells, "operations_new": new_log,
-        "verdicts": verdicts, "rejected": verdicts.where(F.col("status") == "rejected"),
+        "verdicts": run.verdicts,
+        "rejected": lambda data: spark.read.parquet(f"{data}/verdicts").where(F.col("status") == "rejected"),
     }, partition_by={"operations_new": ["op_date"]}, extra=manifest_extra)
 
 

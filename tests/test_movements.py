@@ -110,6 +110,21 @@ def test_splitting_busy_products_changes_nothing(spark, kinds):
     assert split.select("unit").distinct().count() > 4
 
 
+def test_moves_that_wait_for_each_other_settle_in_as_few_parts(spark):
+    """Each move has room only once the one before it has left, so every round of checks frees one more."""
+    last = 6
+    cells = spark.createDataFrame([(c, 1, 1, c, 10, 0) for c in range(1, last + 2)], CELLS)
+    products = spark.createDataFrame([(p, f"p{p}", f"s{p}", None, "pcs") for p in range(1, last + 1)], PRODUCTS)
+    opening = spark.createDataFrame([(p, p, p, 10, T0) for p in range(1, last + 1)], INVENTORY)
+    commands = spark.createDataFrame([(last - p, T0, "MOVE_CHECKED", p, p, p + 1, 10, 1) for p in range(1, last + 1)],
+                                     COMMANDS)
+    run = apply_commands(commands, opening, cells, products, partitions=2)
+    assert {(r.cell_id, r.product_id, r.quantity) for r in run.balances.collect()} == {(p + 1, p, 10)
+                                                                                       for p in range(1, last + 1)}
+    assert run.rounds == last
+    assert run.log.rdd.getNumPartitions() <= 4
+
+
 def test_linked_cells_form_groups_around_the_smallest(spark):
     chain = [(1, c, c + 1) for c in range(10, 60)]
     links = spark.createDataFrame([*chain, (1, 3, 90), (1, 90, 70), (1, 5, 5), (2, 12, 11), (2, 12, 11)],
